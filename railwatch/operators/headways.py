@@ -30,6 +30,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from railwatch.functions import sql
 from railwatch.functions.columns import minutes_between
 
 # Default series key and ordering of the stored metrics.
@@ -153,9 +154,9 @@ def departure_headways(
     zero headways.
     """
     cols = ["station_uri", "route_uri", "dep_ts", "snapshot_ts", "snapshot_dt", "stop_uri", "shape"]
-    out = rolling_headways(
-        departures.select(*cols), SERIES_KEYS, ORDER_COLUMNS, frame, threshold, chunk_seconds
-    )
+    # snapshot_dt is copied to the output, so it also breaks the remaining ties.
+    order = ORDER_COLUMNS + ("snapshot_dt",)
+    out = rolling_headways(departures.select(*cols), SERIES_KEYS, order, frame, threshold, chunk_seconds)
     return out.select(*METRIC_OUTPUT)
 
 
@@ -189,3 +190,50 @@ def stop_level_headways(departures: DataFrame, frame: int = FRAME_ROWS, threshol
         "station_uri", "route_uri", "stop_uri", "dep_ts", "headway_mins", "roll_mean",
         "roll_std", "z", "anomaly", "snapshot_ts",
     )
+
+
+def _headway_sql(keys: str, order: str, extra: str, select: str) -> str:
+    return f"""
+WITH ordered AS (
+  SELECT *, row_number() OVER w AS rn, lag(dep_ts) OVER w AS prev_dep_ts
+  FROM departures
+  WINDOW w AS (PARTITION BY {keys} ORDER BY {order})
+), gaps AS (
+  SELECT *, {sql.minutes("dep_ts", "prev_dep_ts", 2)} AS headway_mins FROM ordered
+), rolled AS (
+  SELECT *, avg(headway_mins) OVER f AS roll_mean, stddev_samp(headway_mins) OVER f AS roll_std
+  FROM gaps
+  WINDOW f AS (PARTITION BY {keys} ORDER BY rn ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING)
+), scored AS (
+  SELECT *, CASE WHEN roll_std <> 0 THEN (headway_mins - roll_mean) / roll_std END AS z FROM rolled
+)
+SELECT {select} FROM scored
+"""
+
+
+# Reference SQL: headway metrics of every departure row, series (route, station).
+DEPARTURE_HEADWAYS_SQL = _headway_sql(
+    "route_uri, station_uri",
+    "dep_ts NULLS FIRST, snapshot_ts NULLS FIRST, stop_uri NULLS FIRST, shape NULLS FIRST, snapshot_dt NULLS FIRST",
+    "",
+    "station_uri, route_uri, dep_ts, headway_mins, roll_mean, roll_std, z, abs(z) > 3 AS anomaly, "
+    "snapshot_ts, snapshot_dt",
+)
+
+# Reference SQL: headway metrics with one series per direction.
+DIRECTION_HEADWAYS_SQL = _headway_sql(
+    "route_uri, station_uri, shape",
+    "dep_ts NULLS FIRST, snapshot_ts NULLS FIRST, stop_uri NULLS FIRST",
+    "",
+    "station_uri, route_uri, shape, dep_ts, headway_mins, roll_mean, roll_std, z, abs(z) > 3 AS anomaly, "
+    "snapshot_ts",
+)
+
+# Reference SQL: headway metrics with one series per platform.
+STOP_LEVEL_HEADWAYS_SQL = _headway_sql(
+    "route_uri, station_uri, stop_uri",
+    "dep_ts NULLS FIRST, snapshot_ts NULLS FIRST, shape NULLS FIRST",
+    "",
+    "station_uri, route_uri, stop_uri, dep_ts, headway_mins, roll_mean, roll_std, z, abs(z) > 3 AS anomaly, "
+    "snapshot_ts",
+)

@@ -14,6 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railwatch.functions import sql
 from railwatch.operators.gaps import GAP_FACTOR, GAP_Z, digest, gap_hits, is_gap_hit
 from railwatch.operators.selection import (
     as_list,
@@ -128,3 +129,90 @@ def top_gap_pairs(metrics: DataFrame, k: int = 10, z: float = GAP_Z, factor: flo
     """The ``k`` pairs with the most gap hits, ranked from 1."""
     counts = gap_hits_by_pair(metrics, z, factor).select("station_uri", "route_uri", "hits")
     return top_n(counts, k, "hits")
+
+
+def _gap_alert_sql(exact: bool) -> str:
+    if exact:
+        restrict = "EXISTS (SELECT 1 FROM pairs p WHERE p.station_uri IS NOT DISTINCT FROM m.station_uri AND p.route_uri IS NOT DISTINCT FROM m.route_uri)"
+    else:
+        restrict = (
+            "EXISTS (SELECT 1 FROM pairs p WHERE p.station_uri IS NOT DISTINCT FROM m.station_uri) AND "
+            "EXISTS (SELECT 1 FROM pairs p WHERE p.route_uri IS NOT DISTINCT FROM m.route_uri)"
+        )
+    return f"""
+WITH now AS (SELECT {sql.DEPARTURES_NOW} AS as_of),
+pairs AS (
+  SELECT station_uri, route_uri, count(*) AS cnt FROM departures
+  WHERE dep_ts >= (SELECT as_of FROM now) - 7200 GROUP BY station_uri, route_uri
+  ORDER BY cnt DESC, station_uri NULLS FIRST, route_uri NULLS FIRST LIMIT 5
+),
+hits AS (
+  SELECT * FROM headway_metrics m
+  WHERE dep_ts >= (SELECT as_of FROM now) - 7200
+    AND ((SELECT count(*) FROM pairs) = 0 OR ({restrict}))
+    AND {sql.gap_hit()}
+),
+latest AS (
+  SELECT {sql.gap_line()} AS line, dep_ts, station_uri, route_uri, headway_mins, z FROM hits
+  ORDER BY dep_ts DESC NULLS LAST, station_uri DESC NULLS LAST, route_uri DESC NULLS LAST,
+           headway_mins DESC NULLS LAST, z DESC NULLS LAST
+  LIMIT 10
+),
+body AS (
+  SELECT string_agg(line, chr(10) ORDER BY dep_ts NULLS FIRST, station_uri NULLS FIRST, route_uri NULLS FIRST,
+                    headway_mins NULLS FIRST, z NULLS FIRST) AS lines
+  FROM latest
+)
+SELECT (SELECT count(*) FROM hits) = 0 AS ok, (SELECT count(*) FROM hits) AS alerts,
+  CASE WHEN (SELECT count(*) FROM hits) > 0 THEN
+    'Headway anomalies in the last 120m: ' || (SELECT count(*) FROM hits) || ' hits' || chr(10) || (SELECT lines FROM body)
+  END AS digest
+"""
+
+
+# Reference SQL: gap alert with default parameters at the departures table's own "now".
+GAP_ALERT_SQL = _gap_alert_sql(exact=False)
+# Reference SQL: gap alert restricted to the exact busiest pairs.
+GAP_ALERT_EXACT_PAIRS_SQL = _gap_alert_sql(exact=True)
+
+# Reference SQL: departures of the last 120 minutes, no lists.
+FILTER_DEPARTURES_WINDOW_SQL = f"""
+SELECT * FROM departures WHERE dep_ts >= {sql.DEPARTURES_NOW} - 7200
+"""
+
+# Reference SQL: departure rows per pair over the last 120 minutes.
+PAIR_DEPARTURE_COUNTS_SQL = f"""
+SELECT station_uri, route_uri, count(*) AS cnt FROM departures
+WHERE dep_ts >= {sql.DEPARTURES_NOW} - 7200 GROUP BY station_uri, route_uri
+"""
+
+# Reference SQL: the five busiest pairs over the last 120 minutes.
+TOP_PAIRS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY cnt DESC, station_uri NULLS FIRST, route_uri NULLS FIRST) AS INTEGER) AS rank,
+       station_uri, route_uri, cnt
+FROM ({PAIR_DEPARTURE_COUNTS_SQL}) c
+ORDER BY cnt DESC, station_uri NULLS FIRST, route_uri NULLS FIRST LIMIT 5
+"""
+
+# Reference SQL: every gap hit of the metrics table with its alert line.
+GAP_HITS_SQL = f"""
+SELECT station_uri, route_uri, dep_ts, headway_mins, nullif(roll_mean, 0) AS typical, z,
+       {sql.iso_utc("dep_ts")} AS dep_iso, {sql.gap_line()} AS line
+FROM headway_metrics WHERE {sql.gap_hit()}
+"""
+
+# Reference SQL: gap-hit counts per pair.
+GAP_HITS_BY_PAIR_SQL = f"""
+SELECT station_uri, route_uri, count(*) AS hits, count(*) FILTER (WHERE abs(z) >= 3) AS z_hits,
+       min(dep_ts) AS first_dep_ts, max(dep_ts) AS last_dep_ts
+FROM headway_metrics WHERE {sql.gap_hit()} GROUP BY station_uri, route_uri
+"""
+
+# Reference SQL: the ten pairs with the most gap hits.
+TOP_GAP_PAIRS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY hits DESC, station_uri NULLS FIRST, route_uri NULLS FIRST) AS INTEGER) AS rank,
+       station_uri, route_uri, hits
+FROM (SELECT station_uri, route_uri, count(*) AS hits FROM headway_metrics WHERE {sql.gap_hit()}
+      GROUP BY station_uri, route_uri) c
+ORDER BY hits DESC, station_uri NULLS FIRST, route_uri NULLS FIRST LIMIT 10
+"""
