@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railwatch.functions.columns import epoch_seconds
+from railwatch.operators import dedup
 from railwatch.operators import headways as hw
 from railwatch.operators.gaps import GAP_FACTOR, GAP_Z
-from railwatch.plans import alerts, monitoring
+from railwatch.plans import alerts, analytics, inventory, monitoring
 from railwatch.session import use_utc
-from railwatch.sources import messages
+from railwatch.sources import messages, sinks
 from railwatch.sources.tables import read_table
 
 
@@ -185,3 +186,186 @@ def wrap_feed_documents(spark: SparkSession, base: str) -> DataFrame:
     """Landed feed responses as snapshot envelopes, one per usable poll."""
     (polls,) = _tables(spark, base, "feed_polls")
     return messages.wrap_feed_documents(polls)
+
+
+# --- de-duplication and series variants -------------------------------------
+
+
+def dedup_departures(spark: SparkSession, base: str) -> DataFrame:
+    """One row per departure, keeping the earliest listing, with the number of listings."""
+    (dep,) = _tables(spark, base, "departures")
+    return dedup.dedup_departures(dep)
+
+
+def upsert_departures(spark: SparkSession, base: str, batch_days: int = 1) -> DataFrame:
+    """The de-duplicated departures table after merging all departures, latest listing winning.
+
+    The rows are merged into an initially empty table; the merge is
+    associative, so one merge of the whole table equals merging it batch by
+    batch in processing order (see :func:`railwatch.operators.dedup.merge_departures`).
+    """
+    (dep,) = _tables(spark, base, "departures")
+    return dedup.merge_departures(dedup.empty_merged(spark), dep)
+
+
+def departure_headways_dedup(spark: SparkSession, base: str) -> DataFrame:
+    """Headway metrics over departures after collapsing repeated listings."""
+    (dep,) = _tables(spark, base, "departures")
+    return hw.departure_headways(dedup.dedup_departures(dep))
+
+
+def direction_headways(spark: SparkSession, base: str) -> DataFrame:
+    """Headway metrics with one series per route, station and direction."""
+    (dep,) = _tables(spark, base, "departures")
+    return hw.direction_headways(dep)
+
+
+def stop_level_headways(spark: SparkSession, base: str) -> DataFrame:
+    """Headway metrics with one series per route, station and platform."""
+    (dep,) = _tables(spark, base, "departures")
+    return hw.stop_level_headways(dep)
+
+
+# --- departures inventory ---------------------------------------------------
+
+
+def station_route_inventory(spark: SparkSession, base: str) -> DataFrame:
+    """Every observed station-route pair with volume, platforms and time coverage."""
+    (dep,) = _tables(spark, base, "departures")
+    return inventory.station_route_inventory(dep)
+
+
+def service_span_by_pair_day(spark: SparkSession, base: str) -> DataFrame:
+    """First and last departure and distinct departures per station, route and local day."""
+    (dep,) = _tables(spark, base, "departures")
+    return inventory.service_span_by_pair_day(dep)
+
+
+def snapshot_coverage_hourly(spark: SparkSession, base: str) -> DataFrame:
+    """Polls, rows and distinct departures per station and UTC hour."""
+    (dep,) = _tables(spark, base, "departures")
+    return inventory.snapshot_coverage_hourly(dep)
+
+
+def route_name_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Routes that appear under more than one display name."""
+    (dep,) = _tables(spark, base, "departures")
+    return inventory.route_name_conflicts(dep)
+
+
+def repoll_multiplicity(spark: SparkSession, base: str) -> DataFrame:
+    """Distribution of listings per departure."""
+    (dep,) = _tables(spark, base, "departures")
+    return inventory.repoll_multiplicity(dep)
+
+
+def snapshot_poll_gaps(spark: SparkSession, base: str, min_gap: int = 600) -> DataFrame:
+    """Periods in which a station produced no snapshot for more than ``min_gap`` seconds."""
+    (dep,) = _tables(spark, base, "departures")
+    return inventory.snapshot_poll_gaps(dep, min_gap)
+
+
+def late_batches_by_station(spark: SparkSession, base: str, late_sec: int = 600) -> DataFrame:
+    """Rows processed long after their poll, per station and day."""
+    (dep,) = _tables(spark, base, "departures")
+    return inventory.late_batches_by_station(dep, late_sec)
+
+
+def station_freshness(spark: SparkSession, base: str, as_of: int | None = None, thresh_min: int = 10) -> DataFrame:
+    """Latest departure and lag for every station."""
+    (dep,) = _tables(spark, base, "departures")
+    return inventory.station_freshness(dep, _now(as_of, lambda: departures_now(dep)), thresh_min)
+
+
+def stale_pairs(spark: SparkSession, base: str, as_of: int | None = None, threshold: int = 15) -> DataFrame:
+    """Station-route pairs whose newest departure is older than ``threshold`` minutes."""
+    (dep,) = _tables(spark, base, "departures")
+    return inventory.stale_pairs(dep, _now(as_of, lambda: departures_now(dep)), threshold)
+
+
+def partition_departures_by_date(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Departures with their UTC departure date; written partitioned by ``dep_date`` when ``out`` is given.
+
+    Writing overwrites only the dates present in the input.
+    """
+    (dep,) = _tables(spark, base, "departures")
+    dated = inventory.partition_by_departure_date(dep)
+    if out is None:
+        return dated
+    sinks.overwrite_partitions(dated, out, ["dep_date"])
+    return spark.read.parquet(out).select(*dated.columns)
+
+
+def approx_distinct_departures_by_station_day(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct departures per station and UTC day, with exact row counts."""
+    (dep,) = _tables(spark, base, "departures")
+    return inventory.approx_distinct_departures_by_station_day(dep)
+
+
+# --- metrics analytics --------------------------------------------------------
+
+
+def headway_summary_by_pair(spark: SparkSession, base: str, as_of: int | None = None, minutes: int = 180) -> DataFrame:
+    """The headway summary for every station-route pair over a look-back window."""
+    (met,) = _tables(spark, base, "headway_metrics")
+    return analytics.headway_summary_by_pair(met, _now(as_of, lambda: metrics_now(met)), minutes)
+
+
+def headway_summary_by_route_day(spark: SparkSession, base: str) -> DataFrame:
+    """Daily headway statistics per route and local day."""
+    (met,) = _tables(spark, base, "headway_metrics")
+    return analytics.headway_summary_by_route_day(met)
+
+
+def hourly_headway_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Typical headway per station, route and local hour of day."""
+    (met,) = _tables(spark, base, "headway_metrics")
+    return analytics.hourly_headway_profile(met)
+
+
+def anomaly_counts_by_pair_day(spark: SparkSession, base: str) -> DataFrame:
+    """Daily anomaly counts for every station-route pair."""
+    (met,) = _tables(spark, base, "headway_metrics")
+    return analytics.anomaly_counts_by_pair_day(met)
+
+
+def anomaly_rate_by_route(spark: SparkSession, base: str) -> DataFrame:
+    """Share of flagged headways that are anomalies, per route."""
+    (met,) = _tables(spark, base, "headway_metrics")
+    return analytics.anomaly_rate_by_route(met)
+
+
+def headway_p95_by_pair(spark: SparkSession, base: str) -> DataFrame:
+    """Exact lower-rank median and 95th percentile of headways per pair."""
+    (met,) = _tables(spark, base, "headway_metrics")
+    return analytics.headway_p95_by_pair(met)
+
+
+def approx_headway_quantiles_by_pair(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median, 90th and 95th percentile of headways per pair."""
+    (met,) = _tables(spark, base, "headway_metrics")
+    return analytics.approx_headway_quantiles_by_pair(met)
+
+
+def longest_headways(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """The ``k`` longest recorded headways on each route."""
+    (met,) = _tables(spark, base, "headway_metrics")
+    return analytics.longest_headways(met, k)
+
+
+def headway_histogram_by_route(spark: SparkSession, base: str, width: float = 2.0) -> DataFrame:
+    """Histogram of headways per route in fixed-width minute buckets."""
+    (met,) = _tables(spark, base, "headway_metrics")
+    return analytics.headway_histogram_by_route(met, width)
+
+
+def dedup_metric_replays(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct metrics rows with their number of copies."""
+    (met,) = _tables(spark, base, "headway_metrics")
+    return analytics.dedup_metric_replays(met)
+
+
+def audit_stored_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Stored metrics rows whose z-score or flag disagrees with their inputs."""
+    (met,) = _tables(spark, base, "headway_metrics")
+    return analytics.audit_stored_metrics(met)

@@ -2,88 +2,81 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
-from datetime import datetime, timezone
+from decimal import Decimal
 
 import duckdb
-import numpy as np
-import pandas as pd
 
 TABLES = ("departures", "headway_metrics", "feed_messages", "feed_polls", "alert_checks", "snapshots")
 
 
-def duck_frame(sql: str, base: str) -> pd.DataFrame:
+def duck_rows(sql: str, base: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(base, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
 
 
-def _cell(v, digits: int):
-    if isinstance(v, np.generic):
-        v = v.item()
+def _norm(v):
+    """A plain comparable value: numbers as float or int, instants as naive UTC."""
+    if isinstance(v, Decimal):
+        v = float(v)
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict())
+    return v
+
+
+def _sort_key(v, digits: int):
     if v is None:
-        return "∅"
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "∅"
-        r = round(v, digits) + 0.0
-        if r.is_integer() and abs(r) < 2**53:
-            return str(int(r))
-        return f"{r:.{digits}f}"
-    if isinstance(v, pd.Timestamp):
-        if v is pd.NaT:
-            return "∅"
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.isoformat()
-    if isinstance(v, datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(timezone.utc).replace(tzinfo=None)
-        return pd.Timestamp(v).isoformat()
-    if isinstance(v, (list, tuple, np.ndarray)):
-        items = v.tolist() if isinstance(v, np.ndarray) else list(v)
-        return "[" + ",".join(_cell(x, digits) for x in items) + "]"
+        return (0, "")
     if isinstance(v, bool):
-        return str(v)
-    if isinstance(v, int):
-        return str(v)
-    try:
-        if pd.isna(v):
-            return "∅"
-    except (TypeError, ValueError):
-        pass
-    return str(v)
+        return (1, str(v))
+    if isinstance(v, (int, float)):
+        r = round(float(v), digits) + 0.0
+        return (2, f"{r:.{digits}f}")
+    return (3, repr(v))
 
 
-def canonical(df: pd.DataFrame, columns: list[str], digits: int = 6) -> list[tuple]:
-    rows = []
-    for rec in df[columns].itertuples(index=False, name=None):
-        rows.append(tuple(_cell(v, digits) for v in rec))
-    return sorted(rows)
+def _same(a, b, rel: float, abs_tol: float) -> bool:
+    if isinstance(a, bool) or isinstance(b, bool):
+        return a == b
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)):
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y, rel, abs_tol) for x, y in zip(a, b))
+    return a == b
 
 
-def spark_frame(sdf) -> pd.DataFrame:
-    rows = sdf.collect()
-    return pd.DataFrame([r.asDict() for r in rows], columns=sdf.columns)
+def assert_matches(
+    sdf, sql: str, base: str, ignore: tuple[str, ...] = (), digits: int = 6, rel: float = 1e-9, abs_tol: float = 1e-9
+) -> int:
+    """Assert the Spark DataFrame equals the SQL result as a multiset of rows; return the row count."""
+    want_cols, want = duck_rows(sql, base)
+    assert want_cols == list(sdf.columns), (want_cols, sdf.columns)
+    keep = [i for i, c in enumerate(sdf.columns) if c not in ignore]
+    got = [tuple(_norm(r[i]) for i in keep) for r in sdf.collect()]
+    want = [tuple(_norm(r[i]) for i in keep) for r in want]
 
+    def order(rows):
+        return sorted(rows, key=lambda row: tuple(_sort_key(v, digits) for v in row))
 
-def assert_matches(sdf, sql: str, base: str, ignore: tuple[str, ...] = (), digits: int = 6) -> int:
-    """Assert the Spark DataFrame equals the SQL result as a multiset of rows; return the row count."""
-    got = spark_frame(sdf)
-    want = duck_frame(sql, base)
-    cols = [c for c in sdf.columns if c not in ignore]
-    assert list(want.columns) == list(sdf.columns), (list(want.columns), sdf.columns)
-    a, b = canonical(got, cols, digits), canonical(want, cols, digits)
-    if a != b:
-        sa, sb = set(a), set(b)
-        only_spark = sorted(sa - sb)[:5]
-        only_sql = sorted(sb - sa)[:5]
-        raise AssertionError(
-            f"{len(a)} spark rows vs {len(b)} sql rows\nonly spark: {only_spark}\nonly sql: {only_sql}"
-        )
+    a, b = order(got), order(want)
+    bad = [(x, y) for x, y in zip(a, b) if not _same(x, y, rel, abs_tol)]
+    if len(a) != len(b) or bad:
+        raise AssertionError(f"{len(a)} spark rows vs {len(b)} sql rows; first differences: {bad[:3]}")
     return len(a)
