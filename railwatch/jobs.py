@@ -17,7 +17,7 @@ from railwatch.functions.columns import epoch_seconds
 from railwatch.operators import dedup
 from railwatch.operators import headways as hw
 from railwatch.operators.gaps import GAP_FACTOR, GAP_Z
-from railwatch.plans import alerts, analytics, inventory, monitoring
+from railwatch.plans import alerts, analytics, inventory, monitoring, quality
 from railwatch.session import use_utc
 from railwatch.sources import messages, sinks
 from railwatch.sources.tables import read_table
@@ -369,3 +369,52 @@ def audit_stored_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Stored metrics rows whose z-score or flag disagrees with their inputs."""
     (met,) = _tables(spark, base, "headway_metrics")
     return analytics.audit_stored_metrics(met)
+
+
+# --- feed and broker quality --------------------------------------------------
+
+
+def quarantine_bad_messages(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Snapshot records that yield no departures, with the reason; written to ``out`` when given."""
+    (msgs,) = _tables(spark, base, "feed_messages")
+    bad = quality.quarantine_bad_messages(msgs)
+    if out is None:
+        return bad
+    sinks.append(bad, out)
+    return spark.read.parquet(out)
+
+
+def message_parse_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly counts of records received, unusable, empty and departures yielded."""
+    (msgs,) = _tables(spark, base, "feed_messages")
+    return quality.message_parse_quality(msgs)
+
+
+def unknown_payload_fields(spark: SparkSession, base: str) -> DataFrame:
+    """Payload fields that the fixed snapshot schema does not know, with frequency and size."""
+    (msgs,) = _tables(spark, base, "feed_messages")
+    return quality.unknown_payload_fields(msgs)
+
+
+def duplicate_deliveries(spark: SparkSession, base: str) -> DataFrame:
+    """Snapshot records delivered more than once by the broker."""
+    (msgs,) = _tables(spark, base, "feed_messages")
+    return quality.duplicate_deliveries(msgs)
+
+
+def offset_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Offset ranges missing from each topic partition."""
+    (msgs,) = _tables(spark, base, "feed_messages")
+    return quality.offset_gaps(msgs)
+
+
+def broker_lag_by_hour(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly delay between a snapshot's own time and its arrival at the broker."""
+    (msgs,) = _tables(spark, base, "feed_messages")
+    return quality.broker_lag_by_hour(msgs)
+
+
+def poll_failure_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Daily share of feed polls per station that failed or returned an unusable document."""
+    (polls,) = _tables(spark, base, "feed_polls")
+    return quality.poll_failure_rate(polls)
