@@ -17,7 +17,7 @@ from railwatch.functions.columns import epoch_seconds
 from railwatch.operators import dedup
 from railwatch.operators import headways as hw
 from railwatch.operators.gaps import GAP_FACTOR, GAP_Z
-from railwatch.plans import alerts, analytics, inventory, monitoring, quality
+from railwatch.plans import alerts, analytics, checks, inventory, monitoring, quality
 from railwatch.session import use_utc
 from railwatch.sources import messages, sinks
 from railwatch.sources.tables import read_table
@@ -418,3 +418,86 @@ def poll_failure_rate(spark: SparkSession, base: str) -> DataFrame:
     """Daily share of feed polls per station that failed or returned an unusable document."""
     (polls,) = _tables(spark, base, "feed_polls")
     return quality.poll_failure_rate(polls)
+
+
+# --- monitoring check requests --------------------------------------------------
+
+
+def validate_check_requests(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
+    """Every check request with defaults applied and ranges checked; rejects appended to ``quarantine``."""
+    (req,) = _tables(spark, base, "alert_checks")
+    out = checks.validate_check_requests(req)
+    if quarantine is not None:
+        sinks.append(out.where(~F.col("valid")), quarantine)
+    return out
+
+
+def run_health_checks(spark: SparkSession, base: str) -> DataFrame:
+    """Every health request answered against the departures visible at its time."""
+    dep, req = _tables(spark, base, "departures", "alert_checks")
+    return checks.run_health_checks(dep, req)
+
+
+def run_summary_checks(spark: SparkSession, base: str) -> DataFrame:
+    """Every headway-summary request answered over the metrics observed up to its time."""
+    met, req = _tables(spark, base, "headway_metrics", "alert_checks")
+    return checks.run_summary_checks(met, req)
+
+
+def run_freshness_checks(spark: SparkSession, base: str, outbox: str | None = None) -> DataFrame:
+    """Every freshness request answered; one outbox row per stale or empty result when ``outbox`` is given."""
+    dep, req = _tables(spark, base, "departures", "alert_checks")
+    res = checks.run_freshness_checks(dep, req)
+    if outbox is not None:
+        sinks.append_outbox(res.where(F.col("status").isin("stale", "empty")), outbox, "freshness", F.col("as_of"))
+    return res.select("check_id", "status", "ok", "lag_min", "latest_dep_ts")
+
+
+def run_gap_checks(spark: SparkSession, base: str, outbox: str | None = None) -> DataFrame:
+    """Every gap request answered over the tables at its time; digests to ``outbox`` when given."""
+    dep, met, req = _tables(spark, base, "departures", "headway_metrics", "alert_checks")
+    res = checks.run_gap_checks(dep, met, req)
+    if outbox is not None:
+        with_time = res.join(req.select("check_id", epoch_seconds("requested_at").alias("_as_of")), "check_id")
+        sinks.append_outbox(with_time, outbox, "gap", F.col("_as_of"), text="digest")
+    return res.select("check_id", "status", "ok", "alerts")
+
+
+def _tick_span(dep: DataFrame, start: int | None, end: int | None, step: int) -> tuple[int, int]:
+    if start is not None and end is not None:
+        return int(start), int(end)
+    lo, hi = dep.agg(F.min(epoch_seconds("ts")), F.max(epoch_seconds("ts"))).first()
+    lo, hi = (lo or 0), (hi or 0)
+    return (int(start) if start is not None else (lo // step) * step), (int(end) if end is not None else hi)
+
+
+def freshness_check_backfill(
+    spark: SparkSession,
+    base: str,
+    start: int | None = None,
+    end: int | None = None,
+    step: int = 180,
+    threshold: int = 15,
+) -> DataFrame:
+    """The freshness check replayed at every tick of a period (default: the table's processing span)."""
+    (dep,) = _tables(spark, base, "departures")
+    start, end = _tick_span(dep, start, end, step)
+    return checks.freshness_check_backfill(dep, checks.ticks(spark, start, end, step), threshold)
+
+
+def gap_check_backfill(
+    spark: SparkSession,
+    base: str,
+    start: int | None = None,
+    end: int | None = None,
+    step: int = 300,
+    minutes: int = 120,
+    z: float = GAP_Z,
+    factor: float = GAP_FACTOR,
+    top_n_pairs: int = 5,
+) -> DataFrame:
+    """The gap check replayed at every tick of a period, giving the alert count per tick."""
+    dep, met = _tables(spark, base, "departures", "headway_metrics")
+    start, end = _tick_span(dep, start, end, step)
+    tick_times = checks.ticks(spark, start, end, step)
+    return checks.gap_check_backfill(dep, met, tick_times, start, step, minutes, z, factor, top_n_pairs)
