@@ -18,9 +18,14 @@ from railwatch.operators import dedup
 from railwatch.operators import headways as hw
 from railwatch.operators.gaps import GAP_FACTOR, GAP_Z
 from railwatch.plans import alerts, analytics, checks, inventory, monitoring, quality
-from railwatch.session import use_utc
+from railwatch import schemas
+from railwatch.session import scratch_path, use_utc
 from railwatch.sources import messages, sinks
 from railwatch.sources.tables import read_table
+from railwatch.streaming import jobs as stream_jobs
+from railwatch.streaming import metrics as stream_metrics
+from railwatch.streaming import volume
+from railwatch.streaming.sources import read_stream_table
 
 
 def _tables(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
@@ -501,3 +506,94 @@ def gap_check_backfill(
     start, end = _tick_span(dep, start, end, step)
     tick_times = checks.ticks(spark, start, end, step)
     return checks.gap_check_backfill(dep, met, tick_times, start, step, minutes, z, factor, top_n_pairs)
+
+
+# --- streaming ------------------------------------------------------------------
+#
+# Each job below runs its stream over what has been landed under ``base``
+# (``trigger(availableNow=True)``) into ``work`` - by default a fresh folder
+# under the session's shared checkpoint root - and returns the resulting table.
+
+_ONCE = {"availableNow": True}
+
+
+def _work(spark: SparkSession, name: str, work: str | None) -> str:
+    return work if work is not None else scratch_path(spark, name)
+
+
+def departures_per_15min_stream(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """Rows and distinct departures per station, route and 15-minute window, kept by a stream."""
+    use_utc(spark)
+    work = _work(spark, "volume", work)
+    stream = read_stream_table(spark, base, "departures")
+    q = volume.start_volume_stream(stream, f"{work}/updates", f"{work}/checkpoint", _ONCE)
+    stream_jobs.run_until_idle([q])
+    return volume.current_volume(spark, f"{work}/updates")
+
+
+def headway_metrics_microbatch(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """Headway metrics computed afresh on each micro-batch of departures, as appended to the metrics table."""
+    use_utc(spark)
+    work = _work(spark, "metrics-batch", work)
+    stream = read_stream_table(spark, base, "departures")
+    q = stream_metrics.start_microbatch_metrics(stream, f"{work}/metrics", f"{work}/checkpoint", _ONCE)
+    stream_jobs.run_until_idle([q])
+    return spark.read.parquet(f"{work}/metrics").drop("batch_id")
+
+
+def headway_metrics_continuous(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """Headway metrics whose per-series state carries across micro-batches."""
+    use_utc(spark)
+    work = _work(spark, "metrics-continuous", work)
+    stream = read_stream_table(spark, base, "departures")
+    q = stream_metrics.start_continuous_metrics(stream, f"{work}/metrics", f"{work}/checkpoint", _ONCE)
+    stream_jobs.run_until_idle([q])
+    return spark.read.schema(stream_metrics.METRIC_SCHEMA).parquet(f"{work}/metrics")
+
+
+def snapshot_stream_job(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """The snapshot stream job over the landed topic records; returns the departures table it built."""
+    use_utc(spark)
+    work = _work(spark, "snapshot-job", work)
+    stream = read_stream_table(spark, base, "feed_messages")
+    queries = stream_jobs.start_snapshot_job(stream, f"{work}/tables", f"{work}/checkpoints", _ONCE)
+    stream_jobs.run_until_idle(queries)
+    return spark.read.schema(schemas.DEPARTURES).parquet(f"{work}/tables/departures")
+
+
+def poll_to_topic_stream(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """Newly landed feed responses wrapped into envelopes and published; returns what was published."""
+    use_utc(spark)
+    work = _work(spark, "poll-publisher", work)
+    stream = read_stream_table(spark, base, "feed_polls")
+    q = stream_jobs.start_poll_publisher(stream, f"{work}/topic", f"{work}/checkpoint", trigger=_ONCE)
+    stream_jobs.run_until_idle([q])
+    return spark.read.parquet(f"{work}/topic").select("poll_id", "station_uri", "snapshot_ts", "value")
+
+
+def recurring_freshness_stream(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """The 3-minute freshness check as a timer-driven stream; returns the results of the runs so far."""
+    use_utc(spark)
+    work = _work(spark, "freshness-timer", work)
+    (dep,) = _tables(spark, base, "departures")
+    start = departures_now(dep) or 0
+    q = stream_jobs.start_recurring_check(
+        spark, stream_jobs.freshness_check_at(spark, base), "freshness", f"{work}/results", f"{work}/outbox",
+        f"{work}/checkpoint", "3 minutes", start_ms=start * 1000, trigger=_ONCE,
+    )
+    stream_jobs.run_until_idle([q])
+    return spark.read.parquet(f"{work}/results")
+
+
+def recurring_gap_stream(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """The 5-minute gap check as a timer-driven stream; returns the results of the runs so far."""
+    use_utc(spark)
+    work = _work(spark, "gap-timer", work)
+    (dep,) = _tables(spark, base, "departures")
+    start = departures_now(dep) or 0
+    q = stream_jobs.start_recurring_check(
+        spark, stream_jobs.gap_check_at(spark, base), "gap", f"{work}/results", f"{work}/outbox",
+        f"{work}/checkpoint", "5 minutes", start_ms=start * 1000, text_column="digest", trigger=_ONCE,
+    )
+    stream_jobs.run_until_idle([q])
+    return spark.read.parquet(f"{work}/results")

@@ -26,13 +26,3 @@ def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(table_path(base, name))
-
-
-def read_stream_table(
-    spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Stream table ``name`` under ``base`` as it is landed, with its fixed schema."""
-    reader = spark.readStream.format("parquet").schema(TABLE_SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(table_path(base, name))
