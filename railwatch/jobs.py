@@ -17,7 +17,8 @@ from railwatch.functions.columns import epoch_seconds
 from railwatch.operators import dedup
 from railwatch.operators import headways as hw
 from railwatch.operators.gaps import GAP_FACTOR, GAP_Z
-from railwatch.plans import alerts, analytics, checks, inventory, monitoring, quality
+from railwatch.operators import heavy_hitters
+from railwatch.plans import alerts, analytics, baselines, checks, inventory, monitoring, quality
 from railwatch import schemas
 from railwatch.session import scratch_path, use_utc
 from railwatch.sources import messages, sinks
@@ -597,3 +598,48 @@ def recurring_gap_stream(spark: SparkSession, base: str, work: str | None = None
     )
     stream_jobs.run_until_idle([q])
     return spark.read.parquet(f"{work}/results")
+
+
+# --- baselines, forecasts and sketches ------------------------------------------
+
+
+def approx_top_pairs(spark: SparkSession, base: str, phi: float = 0.01, eps: float = 0.001) -> DataFrame:
+    """Heavy-hitter station-route pairs by departure rows, from mergeable bounded summaries."""
+    (dep,) = _tables(spark, base, "departures")
+    return heavy_hitters.heavy_hitters(dep, ["station_uri", "route_uri"], phi, eps)
+
+
+def sigma_clipped_headway_baseline(spark: SparkSession, base: str) -> DataFrame:
+    """Robust typical headway per pair by iterative three-sigma clipping."""
+    (met,) = _tables(spark, base, "headway_metrics")
+    return baselines.sigma_clipped_baseline(spark, met)
+
+
+def _default_split(met: DataFrame, split: int | None) -> int:
+    if split is not None:
+        return int(split)
+    newest = metrics_now(met)
+    return 0 if newest is None else int(newest) - 7 * 86400
+
+
+def historical_headway_baseline(
+    spark: SparkSession, base: str, split: int | None = None, baseline_out: str | None = None
+) -> DataFrame:
+    """Hour-of-day baseline fitted before ``split`` (default: the last 7 days are scored), scoring later rows.
+
+    With ``baseline_out`` the fitted baseline is stored there for later scoring.
+    """
+    (met,) = _tables(spark, base, "headway_metrics")
+    baseline, scored = baselines.historical_baseline(met, _default_split(met, split))
+    if baseline_out is not None:
+        baseline.write.mode("overwrite").parquet(baseline_out)
+    return scored
+
+
+def headway_forecast(
+    spark: SparkSession, base: str, cutoff: int | None = None, horizon_hours: int = 24
+) -> DataFrame:
+    """Expected headway per pair for the hours after ``cutoff`` (default: the newest observed snapshot)."""
+    (met,) = _tables(spark, base, "headway_metrics")
+    cut = int(cutoff) if cutoff is not None else int(metrics_now(met) or 0)
+    return baselines.headway_forecast(spark, met, cut, horizon_hours)

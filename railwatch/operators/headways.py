@@ -237,3 +237,17 @@ STOP_LEVEL_HEADWAYS_SQL = _headway_sql(
     "station_uri, route_uri, stop_uri, dep_ts, headway_mins, roll_mean, roll_std, z, abs(z) > 3 AS anomaly, "
     "snapshot_ts",
 )
+
+
+# Reference SQL: headway metrics over departures collapsed to their earliest listing.
+DEPARTURE_HEADWAYS_DEDUP_SQL = DEPARTURE_HEADWAYS_SQL.replace(
+    "FROM departures\n",
+    "FROM (\n  SELECT station_uri, stop_uri, route_uri, shape, dep_ts,\n"
+    "         arg_min({'snapshot_ts': snapshot_ts, 'snapshot_dt': snapshot_dt},\n"
+    "                 {'a': snapshot_ts IS NULL, 'b': snapshot_ts, 'c': ts IS NULL, 'd': ts,\n"
+    "                  'e': route_name IS NULL, 'f': route_name, 'g': uri IS NULL, 'h': uri, 'i': time IS NULL,\n"
+    "                  'j': time, 'k': snapshot_dt IS NULL, 'l': snapshot_dt}) AS first\n"
+    "  FROM departures GROUP BY station_uri, stop_uri, route_uri, shape, dep_ts\n"
+    ") d0, LATERAL (SELECT d0.first.snapshot_ts AS snapshot_ts, d0.first.snapshot_dt AS snapshot_dt) f\n",
+    1,
+)

@@ -45,3 +45,9 @@ CASES = [
 def test_matches_reference_sql(spark, name, job, sql, folder):
     base = os.path.join(data_root(), folder)
     assert_matches(job(spark, base), sql, base)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_dedup_headways_match_reference_sql(spark, folder):
+    base = os.path.join(data_root(), folder)
+    assert_matches(jobs.departure_headways_dedup(spark, base), headways.DEPARTURE_HEADWAYS_DEDUP_SQL, base)
