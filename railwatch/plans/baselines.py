@@ -1,12 +1,9 @@
 """Typical headways: robust per-pair baselines, hour-of-day baselines, and forecasts.
 
 * **Sigma clipping** repeatedly drops headways more than three standard
-  deviations from the mean of the values still kept.  The values kept after
-  any number of rounds always form an interval, so the state of a pair is
-  just ``(lo, hi)`` plus counters; each round is one aggregation of the
-  per-pair value histogram joined with that small state.  Rounds run until
-  no pair changes (at most 20); the state is checkpointed every round to
-  keep the plan short.
+  deviations from the mean of the values still kept, on each pair's value
+  histogram (one row per distinct value, built by a partial aggregation),
+  for at most 20 rounds.
 * **Historical baseline**: mean and deviation per pair and local hour from
   metrics before a split time, then a z-score for every later headway.
 * **Forecast**: for the coming hours of every station-route pair, the
@@ -16,109 +13,77 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railwatch.functions import sql
 from railwatch.functions.columns import local_hour
 from railwatch.operators.quantiles import lower_rank_quantiles, value_histogram
-from railwatch.session import ensure_checkpoint_dir
 
 PAIR = ["station_uri", "route_uri"]
 CLIP_SIGMAS = 3.0
 MAX_ROUNDS = 20
 
 
-def _shifted_stats(hist: DataFrame, state: DataFrame) -> DataFrame:
-    """Count, mean and sample deviation of each pair's values inside ``[lo, hi]``.
+CLIP_SCHEMA = (
+    "station_uri string, route_uri string, mean double, sd double, kept bigint, dropped bigint, rounds int"
+)
 
-    Sums are shifted by the pair's reference value ``_ref`` (its previous
-    mean) so that the variance does not lose precision.
-    """
-    joined = hist.join(state, [hist[c].eqNullSafe(state[f"_s_{c}"]) for c in PAIR])
-    inside = joined.where((F.col("headway_mins") >= F.col("_lo")) & (F.col("headway_mins") <= F.col("_hi")))
-    d = F.col("headway_mins") - F.col("_ref")
-    agg = inside.groupBy(*[F.col(f"_s_{c}") for c in PAIR]).agg(
-        F.sum("_c").alias("_n"),
-        F.sum(F.col("_c") * d).alias("_s1"),
-        F.sum(F.col("_c") * d * d).alias("_s2"),
-        F.first("_ref").alias("_ref"),
-    )
-    mean = F.col("_ref") + F.col("_s1") / F.col("_n")
-    var = F.when(F.col("_n") > 1, (F.col("_s2") - F.col("_s1") * F.col("_s1") / F.col("_n")) / (F.col("_n") - 1))
-    return agg.select(
-        *[F.col(f"_s_{c}").alias(f"_q_{c}") for c in PAIR],
-        "_n",
-        mean.alias("_mean"),
-        F.sqrt(F.greatest(var, F.lit(0.0))).alias("_sd"),
-    )
 
+def clip_histogram(values: np.ndarray, counts: np.ndarray, sigmas: float = CLIP_SIGMAS, max_rounds: int = MAX_ROUNDS):
+    """Sigma clipping of a weighted value histogram: ``(mean, sd, kept, dropped, rounds)``."""
+    keep = np.ones(len(values), dtype=bool)
+    total = int(counts.sum())
+    rounds = 0
 
-def _on_keys(keys: list[str]) -> list:
-    return [F.col(k).eqNullSafe(F.col(k.replace("_s_", "_q_", 1))) for k in keys]
+    def stats(mask):
+        n = int(counts[mask].sum())
+        if n == 0:
+            return 0, None, None
+        mean = float((values[mask] * counts[mask]).sum() / n)
+        if n < 2:
+            return n, mean, None
+        var = float((counts[mask] * (values[mask] - mean) ** 2).sum() / (n - 1))
+        return n, mean, math.sqrt(var)
+
+    for _ in range(int(max_rounds)):
+        n, mean, sd = stats(keep)
+        if n < 2 or sd is None or sd == 0:
+            break
+        nxt = keep & (np.abs(values - mean) <= sigmas * sd)
+        if int(counts[nxt].sum()) == n:
+            break
+        keep, rounds = nxt, rounds + 1
+    n, mean, sd = stats(keep)
+    return mean, sd, n, total - n, rounds
 
 
 def sigma_clipped_baseline(
     spark: SparkSession, metrics: DataFrame, sigmas: float = CLIP_SIGMAS, max_rounds: int = MAX_ROUNDS
 ) -> DataFrame:
-    """Per pair: mean and deviation after iterative sigma clipping, with kept, dropped and rounds."""
-    ensure_checkpoint_dir(spark)
-    hist = value_histogram(metrics, PAIR, "headway_mins").persist()
-    totals = hist.groupBy(*PAIR).agg(
-        F.sum("_c").alias("_total"), (F.sum(F.col("_c") * F.col("headway_mins")) / F.sum("_c")).alias("_ref")
-    )
-    state = totals.select(
-        *[F.col(c).alias(f"_s_{c}") for c in PAIR],
-        "_total",
-        F.lit(float("-inf")).alias("_lo"),
-        F.lit(float("inf")).alias("_hi"),
-        "_ref",
-        F.lit(0).alias("rounds"),
-        F.lit(True).alias("_active"),
-    ).checkpoint()
-    keys = [f"_s_{c}" for c in PAIR]
-    for _ in range(int(max_rounds)):
-        active = state.where("_active")
-        stats = _shifted_stats(hist, active.select(*keys, "_lo", "_hi", "_ref"))
-        nxt = active.join(stats, _on_keys(keys)).select(
-            *keys, "_total", "_lo", "_hi", "_ref", "rounds", "_n", "_mean", "_sd"
-        )
-        can_clip = (F.col("_n") >= 2) & F.col("_sd").isNotNull() & (F.col("_sd") > 0)
-        lo = F.greatest(F.col("_lo"), F.col("_mean") - F.lit(sigmas) * F.col("_sd"))
-        hi = F.least(F.col("_hi"), F.col("_mean") + F.lit(sigmas) * F.col("_sd"))
-        nxt = nxt.select(
-            *keys, "_total", F.when(can_clip, lo).otherwise(F.col("_lo")).alias("_new_lo"),
-            F.when(can_clip, hi).otherwise(F.col("_hi")).alias("_new_hi"), "_lo", "_hi",
-            F.coalesce(F.col("_mean"), F.col("_ref")).alias("_ref"), "rounds", "_n", can_clip.alias("_can"),
+    """Per pair: mean and deviation after iterative sigma clipping, with kept, dropped and rounds.
+
+    The values kept after any number of rounds always form an interval, and
+    a pair's headways take few distinct values (minutes to 2 decimals), so
+    each pair is reduced to its value histogram with a partial aggregation
+    and the rounds run on that histogram inside one task per pair group.
+    """
+    hist = value_histogram(metrics, PAIR, "headway_mins")
+
+    def clip(pdf: pd.DataFrame) -> pd.DataFrame:
+        mean, sd, kept, dropped, rounds = clip_histogram(
+            pdf["headway_mins"].to_numpy(dtype="float64"), pdf["_c"].to_numpy(dtype="int64"), sigmas, max_rounds
         )
-        # Did the narrower interval drop anything?  Count the values it still keeps.
-        kept = _shifted_stats(hist, nxt.select(*keys, F.col("_new_lo").alias("_lo"), F.col("_new_hi").alias("_hi"), "_ref"))
-        kept = kept.select(*[F.col(k.replace("_s_", "_q_", 1)) for k in keys], F.col("_n").alias("_kept"))
-        nxt = nxt.join(kept, _on_keys(keys), "left").withColumn("_kept", F.coalesce("_kept", F.lit(0)))
-        dropped = F.col("_can") & (F.col("_kept") < F.col("_n"))
-        upd = nxt.select(
-            *keys,
-            "_total",
-            F.when(dropped, F.col("_new_lo")).otherwise(F.col("_lo")).alias("_lo"),
-            F.when(dropped, F.col("_new_hi")).otherwise(F.col("_hi")).alias("_hi"),
-            "_ref",
-            (F.col("rounds") + F.when(dropped, 1).otherwise(0)).alias("rounds"),
-            dropped.alias("_active"),
+        return pd.DataFrame(
+            [[pdf["station_uri"].iloc[0], pdf["route_uri"].iloc[0], mean, sd, kept, dropped, rounds]],
+            columns=["station_uri", "route_uri", "mean", "sd", "kept", "dropped", "rounds"],
         )
-        state = state.where(~F.col("_active")).unionByName(upd).checkpoint()
-        if state.where("_active").limit(1).count() == 0:
-            break
-    final = _shifted_stats(hist, state.select(*keys, "_lo", "_hi", "_ref"))
-    out = state.join(final, _on_keys(keys), "left").select(
-        *[F.col(f"_s_{c}").alias(c) for c in PAIR],
-        F.col("_mean").alias("mean"),
-        F.when(F.col("_n") >= 2, F.col("_sd")).alias("sd"),
-        F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("kept"),
-        (F.col("_total") - F.coalesce(F.col("_n"), F.lit(0))).cast("long").alias("dropped"),
-        F.col("rounds").cast("int").alias("rounds"),
-    ).checkpoint()
-    hist.unpersist()
-    return out
+
+    return hist.groupBy(*PAIR).applyInPandas(clip, CLIP_SCHEMA)
 
 
 def historical_baseline(metrics: DataFrame, split: int) -> tuple[DataFrame, DataFrame]:
