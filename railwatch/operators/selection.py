@@ -20,8 +20,17 @@ def as_list(values: str | Iterable[str] | None) -> list[str]:
 
 
 def since(df: DataFrame, as_of: int, minutes: int, column: str = "dep_ts") -> DataFrame:
-    """Rows with ``column >= as_of - 60 * minutes``; no upper bound, null fails."""
-    return df.where(F.col(column) >= F.lit(int(as_of) - 60 * int(minutes)))
+    """Rows with ``column >= as_of - 60 * minutes``; no upper bound, null fails.
+
+    On a table partitioned by ``dep_date`` (the UTC date of ``dep_ts``) the
+    matching date predicate is added as well, so old date partitions are not
+    listed or read.
+    """
+    cutoff = int(as_of) - 60 * int(minutes)
+    out = df.where(F.col(column) >= F.lit(cutoff))
+    if column == "dep_ts" and "dep_date" in df.columns:
+        out = out.where(F.col("dep_date") >= F.date_from_unix_date(F.lit(cutoff // 86400)))
+    return out
 
 
 def where_equal(df: DataFrame, **filters: str | None) -> DataFrame:
