@@ -249,3 +249,19 @@ def test_plans_use_no_python_udfs(spark):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     exchanges = departure_headways(deps).select(F.col("z"))._jdf.queryExecution().executedPlan().toString()
     assert exchanges.count("Exchange hashpartitioning") >= 1
+
+
+def test_landed_feed_documents(spark, tmp_path):
+    from railwatch.sources.messages import read_feed_documents
+
+    # Made-up documents, one per file, as a collector would land them.
+    (tmp_path / "a.json").write_text('{"uri": "st_a", "time": 1704110400, "stops": []}')
+    (tmp_path / "b.json").write_text('{"uri": "st_b", "stops": [')
+    (tmp_path / "c.json").write_text('{"uri": "st_c", "stops": [], "note": "é"}')
+    got = {r.station_uri: r for r in read_feed_documents(spark, str(tmp_path)).collect()}
+    assert sorted(got) == ["st_a", "st_c"]
+    assert got["st_a"].snapshot_ts == 1704110400
+    assert json.loads(got["st_c"].value)["payload"]["note"] == "é"
+    assert isinstance(json.loads(got["st_c"].value)["snapshot_ts"], int)
+    fixed = read_feed_documents(spark, str(tmp_path), station="central").collect()
+    assert {r.station_uri for r in fixed} == {"central"}
