@@ -46,10 +46,32 @@ def test_plan_has_no_nested_loops_or_row_udfs(spark, name):
         assert "ArrowEvalPython" not in plan and "InPandas" not in plan
 
 
-def test_flagship_shuffles_the_full_input_once(spark):
+def test_flagship_shuffles_by_series_and_day(spark):
+    """A busy series must not land in one task: the full shuffle is keyed by series and day chunk."""
     df = jobs.departure_headways(spark, os.path.join(data_root(), "sf0.001"))
-    df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
-    scans = plan.count("FileScan parquet") + plan.count("Scan parquet")
-    assert scans >= 1
-    assert "ReusedExchange" in plan or "ShuffleQueryStage" in plan
+    import re
+
+    keys = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert any("route_uri" in k and "station_uri" in k and "_chunk" in k for k in keys)
+
+
+def test_hot_series_is_spread_over_tasks(spark):
+    """Made-up data: one series holds a third of the rows over many days; its rows split across tasks."""
+    from pyspark.sql import functions as F
+
+    from railwatch.operators.headways import rolling_headways
+
+    n = 30000
+    df = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("s"), (F.col("id") % 97).cast("string"))).alias("station_uri"),
+        F.lit("r_subway").alias("route_uri"),
+        (F.lit(1704110400) + F.col("id") * 37).alias("dep_ts"),
+        F.lit(None).cast("long").alias("snapshot_ts"),
+        F.lit("p").alias("stop_uri"),
+        F.lit("n").alias("shape"),
+    )
+    out = rolling_headways(df, chunk_seconds=86400).where("station_uri = 'hot'")
+    per_task = out.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert len(per_task) > 1
+    assert max(r["count"] for r in per_task) < n // 3
