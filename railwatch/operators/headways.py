@@ -14,13 +14,15 @@ ordered by scheduled departure with tie-breakers.  For each row:
 Scale design.  A plain ``Window.partitionBy(series)`` sorts each series in a
 single task, so one busy route at one station would bound the whole job.
 Instead every series is cut into time chunks (``dep_ts`` days by default) and
-the window is partitioned by ``(series, chunk)``: one shuffle, and no task
-ever holds more than one chunk of one series.  Only the first ``frame + 1``
-rows of a chunk can see rows of earlier chunks; those few rows are recomputed
-in a second, tiny window together with a *halo*, the last ``frame + 1`` rows
-that precede the chunk in its series.  The halo is gathered from the tails of
-earlier chunks (at most ``frame + 1`` rows per chunk), so the result is exact
-whatever the chunk sizes are, including chunks with fewer rows than the frame.
+the window is partitioned by ``(series, chunk)``: one full shuffle, and no
+task ever holds more than one chunk of one series.  Only the first
+``frame + 1`` rows of a chunk can see rows of earlier chunks, so each chunk
+also receives a *halo*: copies of the last ``frame + 1`` rows that precede it
+in its series, ordered before the chunk's own rows and dropped after the
+window.  The halo comes from the tails of earlier chunks (at most
+``frame + 1`` rows per chunk, selected by a group limit before any shuffle),
+so the result is exact whatever the chunk sizes are, including chunks with
+fewer rows than the frame.
 """
 
 from __future__ import annotations
@@ -76,40 +78,28 @@ def rolling_headways(
     """
     keys = list(keys)
     order_cols = [F.col(c).asc_nulls_first() for c in order]
+    data_cols = list(df.columns)
     chunk = F.coalesce(F.floor(F.col("dep_ts") / F.lit(chunk_seconds)).cast("long"), F.lit(_NULL_CHUNK))
     base = df.withColumn("_chunk", chunk)
-
-    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*order_cols)
-    whole_chunk = Window.partitionBy(*keys, "_chunk")
     edge = frame + 1
-    staged = base.withColumn("_rn", F.row_number().over(in_chunk)).withColumn(
-        "_n", F.count(F.lit(1)).over(whole_chunk)
-    )
-    staged = _with_stats(staged, in_chunk, frame, threshold)
-
-    # Rows past the first `edge` of their chunk see only rows of their own chunk.
-    body = staged.where(F.col("_rn") > edge)
 
-    # Heads need the halo; tails provide it.
-    data_cols = list(df.columns)
-    heads = staged.where(F.col("_rn") <= edge).select(
-        *data_cols, "_chunk", "_rn", F.col("_chunk").alias("_target"), F.lit(False).alias("_halo")
-    )
-    tails = staged.where(F.col("_n") - F.col("_rn") < edge).select(*data_cols, "_chunk", "_rn")
-    per_series = Window.partitionBy(*keys).orderBy("_chunk", "_rn").rowsBetween(1, edge)
-    later_chunks = F.collect_set("_chunk").over(per_series)
-    halo = tails.withColumn("_later", later_chunks).select(
+    # The last `edge` rows of every chunk.  A row_number filter becomes a group
+    # limit applied before the shuffle, so only these rows are moved.
+    from_end = Window.partitionBy(*keys, "_chunk").orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    tails = base.withColumn("_from_end", F.row_number().over(from_end)).where(F.col("_from_end") <= edge)
+    # A tail row belongs to the halo of every later chunk whose first tail row
+    # lies within the next `edge` tail rows of its series.
+    per_series = Window.partitionBy(*keys).orderBy("_chunk", *order_cols).rowsBetween(1, edge)
+    halo = tails.withColumn("_later", F.collect_set("_chunk").over(per_series)).select(
         *data_cols,
         "_chunk",
-        "_rn",
         F.explode(F.filter("_later", lambda c: c > F.col("_chunk"))).alias("_target"),
         F.lit(True).alias("_halo"),
     )
-    fix_w = Window.partitionBy(*keys, "_target").orderBy("_chunk", "_rn")
-    fixed = _with_stats(heads.unionByName(halo), fix_w, frame, threshold).where(~F.col("_halo"))
-
-    out_cols = data_cols + ["headway_mins", "roll_mean", "roll_std", "z", "anomaly"]
-    return body.select(*out_cols).unionByName(fixed.select(*out_cols))
+    rows = base.select(*data_cols, "_chunk", F.col("_chunk").alias("_target"), F.lit(False).alias("_halo"))
+    w = Window.partitionBy(*keys, "_target").orderBy("_chunk", *order_cols)
+    out = _with_stats(rows.unionByName(halo), w, frame, threshold).where(~F.col("_halo"))
+    return out.select(*data_cols, "headway_mins", "roll_mean", "roll_std", "z", "anomaly")
 
 
 def rolling_headways_single_window(
