@@ -643,3 +643,9 @@ def headway_forecast(
     (met,) = _tables(spark, base, "headway_metrics")
     cut = int(cutoff) if cutoff is not None else int(metrics_now(met) or 0)
     return baselines.headway_forecast(spark, met, cut, horizon_hours)
+
+
+def bunching_by_direction_day(spark: SparkSession, base: str, bunched_minutes: float = 2.0) -> DataFrame:
+    """Departures following the previous one within ``bunched_minutes``, per direction and local day."""
+    (dep,) = _tables(spark, base, "departures")
+    return inventory.bunching_by_direction_day(dep, bunched_minutes)

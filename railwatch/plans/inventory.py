@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from railwatch.functions import sql
 from railwatch.functions.columns import epoch_seconds, local_date, minutes_between, utc_date
+from railwatch.operators.dedup import dedup_departures
+from railwatch.operators.headways import rolling_headways
 from railwatch.operators.sequence import with_previous
 
 IDENTITY = ("station_uri", "stop_uri", "route_uri", "shape", "dep_ts")
@@ -223,3 +225,38 @@ WHERE n.as_of - latest_dep_ts > 900
 PARTITION_DEPARTURES_BY_DATE_SQL = f"""
 SELECT *, {sql.utc_date("dep_ts")} AS dep_date FROM departures
 """
+
+
+def bunching_by_direction_day(departures: DataFrame, bunched_minutes: float = 2.0) -> DataFrame:
+    """Train bunching per station, route, direction and local day.
+
+    Departures are first collapsed to one row per departure (re-polls would
+    otherwise look like zero gaps), then ordered per (route, station,
+    direction).  ``bunched`` counts departures that follow the previous one
+    by less than ``bunched_minutes``; ``longest_gap_mins`` is the longest gap
+    that ends on that day.  The series window is the skew-safe chunked one.
+    """
+    one = dedup_departures(departures).where(F.col("dep_ts").isNotNull()).select(
+        "station_uri", "route_uri", "shape", "dep_ts", "stop_uri", "snapshot_ts"
+    )
+    gaps = rolling_headways(one, ("route_uri", "station_uri", "shape"), ("dep_ts", "stop_uri", "snapshot_ts"))
+    days = gaps.withColumn("day", local_date("dep_ts"))
+    return days.groupBy("station_uri", "route_uri", "shape", "day").agg(
+        F.count(F.lit(1)).alias("departures"),
+        F.count(F.when(F.col("headway_mins") < F.lit(float(bunched_minutes)), F.lit(1))).alias("bunched"),
+        F.max("headway_mins").alias("longest_gap_mins"),
+    )
+
+
+# Reference SQL: bunching per station, route, direction and local day (2-minute threshold).
+BUNCHING_BY_DIRECTION_DAY_SQL = f"""
+WITH one AS (
+  SELECT DISTINCT station_uri, stop_uri, route_uri, shape, dep_ts FROM departures WHERE dep_ts IS NOT NULL
+), gaps AS (
+  SELECT *, {sql.minutes("dep_ts", "lag(dep_ts) OVER (PARTITION BY route_uri, station_uri, shape ORDER BY dep_ts, stop_uri NULLS FIRST)", 2)} AS h
+  FROM one
+)
+SELECT station_uri, route_uri, shape, {sql.local_date("dep_ts")} AS day, count(*) AS departures,
+       count(*) FILTER (WHERE h < 2.0) AS bunched, max(h) AS longest_gap_mins
+FROM gaps GROUP BY ALL
+"""

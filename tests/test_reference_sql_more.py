@@ -51,3 +51,9 @@ def test_matches_reference_sql(spark, name, job, sql, folder):
 def test_dedup_headways_match_reference_sql(spark, folder):
     base = os.path.join(data_root(), folder)
     assert_matches(jobs.departure_headways_dedup(spark, base), headways.DEPARTURE_HEADWAYS_DEDUP_SQL, base)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_bunching_matches_reference_sql(spark, folder):
+    base = os.path.join(data_root(), folder)
+    assert_matches(jobs.bunching_by_direction_day(spark, base), inventory.BUNCHING_BY_DIRECTION_DAY_SQL, base)
