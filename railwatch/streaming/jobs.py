@@ -14,12 +14,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railwatch.plans.monitoring import freshness_alert
 from railwatch.plans.alerts import gap_alert
+from railwatch.plans.monitoring import freshness_alert
 from railwatch.sources.messages import flatten_messages, raw_archive, wrap_feed_documents
-from railwatch.sources.sinks import append_outbox, write_batch
-from railwatch.streaming.metrics import batch_metrics
+from railwatch.sources.sinks import outbox_rows, write_batch
 from railwatch.sources.tables import read_table
+from railwatch.streaming.metrics import batch_metrics
 
 
 def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict | None, fmt: str = "parquet"):
@@ -114,11 +114,12 @@ def start_recurring_check(
     """Run ``check(as_of)`` once per tick of a ``rate-micro-batch`` source.
 
     Micro-batches of one query never overlap, so a slow run delays the next
-    tick instead of running beside it.  Each run appends its result row (with
-    ``as_of``) to ``results`` and its message, if any, to ``outbox``; repeats
-    are not suppressed.  A stream over departures would run no batch when data
-    stops, which is exactly when a freshness alert must fire, hence the
-    timer source.
+    tick instead of running beside it.  Each run stores its result row (with
+    ``as_of``) under ``results`` and its message, if any, under ``outbox``, both
+    in the tick's ``batch_id`` partition so that a replayed tick replaces its
+    own rows; alerts of consecutive ticks are not suppressed.  A stream over
+    departures would run no batch when data stops, which is exactly when a
+    freshness alert must fire, hence the timer source.
     """
     interval_ms = _interval_ms(every)
     reader = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option(
@@ -134,7 +135,8 @@ def start_recurring_check(
             return
         res = check(int(first)).withColumn("as_of", F.lit(int(first)).cast("long"))
         write_batch(res, results, batch_id)
-        append_outbox(res, outbox, kind, int(first), text=text_column)
+        # The outbox entry of a tick is replaced, not duplicated, when the tick is replayed.
+        write_batch(outbox_rows(res, kind, int(first), text=text_column), outbox, batch_id)
 
     writer = ticks.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"processingTime": every}))

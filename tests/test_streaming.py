@@ -213,3 +213,21 @@ def test_recurring_freshness_matches_single_check(spark, sf001, tmp_path):
     assert len(res) == 1
     direct = jobs.freshness_alert(spark, sf001, as_of=res[0].as_of).collect()[0]
     assert (res[0].status, res[0].ok, res[0].lag_min) == (direct.status, direct.ok, direct.lag_min)
+
+
+def test_recurring_freshness_writes_one_outbox_row_per_stale_tick(spark, tmp_path):
+    from railwatch.streaming.jobs import freshness_check_at, start_recurring_check
+
+    base = os.path.join(data_root(), "sf0.01")
+    work = str(tmp_path)
+    newest = jobs.departures_now(read_table(spark, base, "departures"))
+    start_ms = (newest + 3600) * 1000
+    for _ in range(2):
+        q = start_recurring_check(spark, freshness_check_at(spark, base), "freshness", f"{work}/r", f"{work}/o",
+                                  f"{work}/c", "3 minutes", start_ms=start_ms, trigger=ONCE)
+        stream_jobs.run_until_idle([q])
+    results = spark.read.parquet(f"{work}/r").collect()
+    outbox = spark.read.parquet(f"{work}/o").collect()
+    assert all(r.status == "stale" for r in results)
+    assert len(outbox) == len(results) >= 1
+    assert all(o.kind == "freshness" and "STALE" in o.text for o in outbox)
