@@ -23,6 +23,7 @@ import math
 from collections.abc import Iterator
 from decimal import ROUND_HALF_UP, Decimal
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -80,6 +81,28 @@ def _mean_std(values: list[float]) -> tuple[float | None, float | None]:
     return mean, math.sqrt(var)
 
 
+def _kept_rows(pdf: pd.DataFrame, last: int | None, listed: set) -> pd.DataFrame:
+    """Rows of one series (in arrival order) that the continuous rule keeps.
+
+    A row is kept when its ``dep_ts`` is at least the greatest ``dep_ts`` seen
+    before it (rows that were dropped are older still, so they never raise
+    that maximum), unless an earlier kept row at the same ``dep_ts`` has the
+    same platform and direction.
+    """
+    rows = pdf[pdf["dep_ts"].notna()].copy()
+    if rows.empty:
+        return rows
+    rows["dep_ts"] = rows["dep_ts"].astype("int64")
+    deps = rows["dep_ts"].to_numpy()
+    before = np.maximum.accumulate(np.concatenate([[np.iinfo(np.int64).min if last is None else last], deps]))[:-1]
+    rows = rows[deps >= before]
+    rows["_ident"] = [json.dumps([a, b]) for a, b in zip(rows["stop_uri"], rows["shape"])]
+    rows = rows.drop_duplicates(["dep_ts", "_ident"], keep="first")
+    if last is not None and listed:
+        rows = rows[~((rows["dep_ts"] == last) & rows["_ident"].isin(listed))]
+    return rows
+
+
 def continuous_step(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, frame: int = FRAME_ROWS, threshold: float = ANOMALY_Z
 ) -> Iterator[pd.DataFrame]:
@@ -92,49 +115,41 @@ def continuous_step(
         last, listed, recent = None, set(), []
     pdf = pd.concat(list(batches), ignore_index=True)
     pdf = pdf.sort_values(ARRIVAL_ORDER, na_position="first", kind="stable")
-    out = []
-    for row in pdf.itertuples(index=False):
-        dep = row.dep_ts
-        if dep is None or pd.isna(dep):
-            continue
-        dep = int(dep)
-        ident = json.dumps([row.stop_uri, row.shape])
-        if last is not None and dep < last:
-            continue
-        if last is not None and dep == last and ident in listed:
-            continue
-        headway = None if last is None else _minutes(dep, last)
-        window = [v for v in recent[-frame:] if v is not None]
-        mean, std = _mean_std(window)
-        z = None if (headway is None or mean is None or std is None or std == 0) else (headway - mean) / std
-        out.append(
-            {
-                "station_uri": row.station_uri,
-                "route_uri": row.route_uri,
-                "dep_ts": dep,
-                "headway_mins": headway,
-                "roll_mean": mean,
-                "roll_std": std,
-                "z": z,
-                "anomaly": None if z is None else abs(z) > threshold,
-                "snapshot_ts": None if pd.isna(row.snapshot_ts) else int(row.snapshot_ts),
-                "snapshot_dt": row.snapshot_dt,
-            }
-        )
-        recent = (recent + [headway])[-frame:]
-        if last is None or dep > last:
-            listed = set()
-        last = dep
-        listed.add(ident)
-    state.update((last, json.dumps(sorted(listed)), json.dumps(recent)))
+    kept = _kept_rows(pdf, last, listed)
     cols = ["station_uri", "route_uri", "dep_ts", "headway_mins", "roll_mean", "roll_std", "z", "anomaly",
             "snapshot_ts", "snapshot_dt"]
-    frame_out = pd.DataFrame(out, columns=cols)
-    if len(frame_out):
-        frame_out = frame_out.astype({"dep_ts": "int64"})
-        frame_out["snapshot_ts"] = frame_out["snapshot_ts"].astype("Int64")
-        frame_out["anomaly"] = frame_out["anomaly"].astype("object")
-    yield frame_out
+    if kept.empty:
+        state.update((last, json.dumps(sorted(listed)), json.dumps(recent)))
+        yield pd.DataFrame([], columns=cols)
+        return
+    deps = kept["dep_ts"].to_numpy()
+    prev = np.concatenate([[deps[0] if last is None else last], deps[:-1]])
+    headways = [_minutes(d, p) for d, p in zip(deps, prev)]
+    if last is None:
+        headways[0] = None
+    # Rolling statistics over the carried headways followed by the new ones.
+    series = pd.Series([np.nan if v is None else v for v in recent + headways], dtype="float64")
+    n_old = len(recent)
+    prior = series.shift(1)
+    means = prior.rolling(frame, min_periods=1).mean().to_numpy()[n_old:]
+    stds = prior.rolling(frame, min_periods=2).std(ddof=1).to_numpy()[n_old:]
+    out = kept[["station_uri", "route_uri", "dep_ts", "snapshot_ts", "snapshot_dt"]].copy()
+    out["headway_mins"] = np.array([np.nan if v is None else v for v in headways], dtype="float64")
+    out["roll_mean"] = means
+    out["roll_std"] = stds
+    with np.errstate(divide="ignore", invalid="ignore"):
+        z = (out["headway_mins"] - out["roll_mean"]) / out["roll_std"]
+    z[(out["roll_std"] == 0) | out["roll_std"].isna()] = np.nan
+    out["z"] = z
+    out["anomaly"] = [None if pd.isna(v) else bool(abs(v) > threshold) for v in z]
+    out["snapshot_ts"] = out["snapshot_ts"].astype("Int64")
+    top = int(deps[-1])
+    new_listed = set(kept.loc[kept["dep_ts"] == top, "_ident"])
+    if last is not None and top == last:
+        new_listed |= listed
+    recent = [None if pd.isna(v) else float(v) for v in series.to_numpy()][-frame:]
+    state.update((top, json.dumps(sorted(new_listed)), json.dumps(recent)))
+    yield out[cols]
 
 
 def continuous_headways(departures_stream: DataFrame) -> DataFrame:
