@@ -131,3 +131,38 @@ FROM (
   FROM departures GROUP BY station_uri, stop_uri, route_uri, shape, dep_ts
 )
 """
+
+
+def _versions(spark, table: str) -> list[int]:
+    """Version numbers stored under ``table``, listed through Hadoop's file system API."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("version=") and name[len("version="):].isdigit():
+            out.append(int(name[len("version="):]))
+    return sorted(out)
+
+
+def read_merged(spark, table: str, before: int | None = None) -> DataFrame:
+    """The stored merged table: its newest version, or the newest below ``before``."""
+    versions = [v for v in _versions(spark, table) if before is None or v < before]
+    if not versions:
+        return empty_merged(spark)
+    return spark.read.parquet(f"{table}/version={versions[-1]}").select(*MERGED_COLUMNS)
+
+
+def upsert_batch(spark, table: str, batch: DataFrame, batch_id: int) -> None:
+    """Merge one batch of departures into the stored table as version ``batch_id``.
+
+    The new version is computed from the newest version below ``batch_id``,
+    so re-running a batch rewrites the same version with the same rows
+    instead of counting its listings twice.  Versions are whole tables; a
+    reader takes the newest (:func:`read_merged`).
+    """
+    merged = merge_departures(read_merged(spark, table, before=int(batch_id)), batch)
+    merged.write.mode("overwrite").parquet(f"{table}/version={int(batch_id)}")

@@ -57,3 +57,25 @@ def test_dedup_headways_match_reference_sql(spark, folder):
 def test_bunching_matches_reference_sql(spark, folder):
     base = os.path.join(data_root(), folder)
     assert_matches(jobs.bunching_by_direction_day(spark, base), inventory.BUNCHING_BY_DIRECTION_DAY_SQL, base)
+
+
+def test_upsert_in_batches_equals_one_merge_and_reruns_are_safe(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from railwatch.operators.dedup import read_merged, upsert_batch
+    from railwatch.sources.tables import read_table
+
+    base = os.path.join(data_root(), "odd")
+    dep = read_table(spark, base, "departures")
+    bounds = dep.agg(F.expr("percentile_approx(unix_micros(ts), array(0.33, 0.66))")).first()[0]
+    parts = [
+        dep.where(F.unix_micros("ts") <= bounds[0]),
+        dep.where((F.unix_micros("ts") > bounds[0]) & (F.unix_micros("ts") <= bounds[1])),
+        dep.where(F.unix_micros("ts") > bounds[1]),
+    ]
+    table = str(tmp_path / "merged")
+    for i, part in enumerate(parts, start=1):
+        upsert_batch(spark, table, part, i)
+    upsert_batch(spark, table, parts[1], 2)
+    upsert_batch(spark, table, parts[2], 3)
+    assert_matches(read_merged(spark, table), dedup.UPSERT_DEPARTURES_SQL, base)
