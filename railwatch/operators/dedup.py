@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railwatch.session import hadoop_fs
+
 IDENTITY = ["station_uri", "stop_uri", "route_uri", "shape", "dep_ts"]
 CARRIED = ["route_name", "uri", "time", "snapshot_ts", "snapshot_dt", "ts"]
 
@@ -135,9 +137,7 @@ FROM (
 
 def _versions(spark, table: str) -> list[int]:
     """Version numbers stored under ``table``, listed through Hadoop's file system API."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, path = hadoop_fs(spark, table)
     if not fs.exists(path):
         return []
     out = []

@@ -31,3 +31,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint root for one job run."""
     root = checkpoint_root(spark)
     return os.path.join(root, "railwatch", f"{name}-{uuid.uuid4().hex}")
+
+
+def hadoop_fs(spark: SparkSession, path: str):
+    """``(FileSystem, Path)`` for ``path`` on whatever storage it names (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing directory."""
+    fs, p = hadoop_fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())

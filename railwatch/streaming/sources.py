@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from railwatch.schemas import TABLE_SCHEMAS
+from railwatch.session import is_directory
 
 # Columns of a Kafka record as Spark's Kafka source presents them, renamed to the landed layout.
 KAFKA_COLUMNS = {
@@ -32,7 +33,7 @@ def read_stream_table(
     reader = spark.readStream.format("parquet").schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isdir(path):
+    if is_directory(spark, path):
         return reader.load(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").load(base)
 
