@@ -133,3 +133,64 @@ def test_broker_lag_matches_plain_python(spark, folder):
 def test_matches_reference_sql(spark, folder, name, job, sql):
     base = os.path.join(data_root(), folder)
     assert_matches(job(spark, base), sql, base)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_flatten_typed_snapshots_matches_sql(spark, folder):
+    from railwatch.sources.messages import FLATTEN_TYPED_SNAPSHOTS_SQL
+
+    base = os.path.join(data_root(), folder)
+    n = assert_matches(jobs.flatten_typed_snapshots(spark, base), FLATTEN_TYPED_SNAPSHOTS_SQL, base, ignore=("ts",))
+    assert n > 0
+
+
+def _as_text(v):
+    """A JSON value read into a text field: strings as they are, other values as their JSON text."""
+    if v is None:
+        return None
+    if isinstance(v, str):
+        return v
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    return json.dumps(v, separators=(",", ":"))
+
+
+def _as_long(v):
+    return v if isinstance(v, int) and not isinstance(v, bool) else None
+
+
+def _flatten(obj):
+    if not isinstance(obj, dict):
+        return []
+    payload = obj.get("payload") if isinstance(obj.get("payload"), dict) else None
+    out = []
+    if payload is None or not isinstance(payload.get("stops"), list):
+        return out
+    for stop in payload["stops"]:
+        if not isinstance(stop, dict) or not isinstance(stop.get("routes"), list):
+            continue
+        for route in stop["routes"]:
+            if not isinstance(route, dict):
+                continue
+            uri = _as_text(route.get("uri"))
+            if uri is None or not uri.endswith("_subway") or not isinstance(route.get("stop_times"), list):
+                continue
+            for stime in route["stop_times"]:
+                stime = stime if isinstance(stime, dict) else {}
+                out.append((_as_text(payload.get("uri")), _as_long(payload.get("time")), _as_long(obj.get("snapshot_ts")),
+                            _as_text(obj.get("station_uri")), _as_text(stop.get("uri")), uri,
+                            _as_text(route.get("name")), _as_long(stime.get("departure_timestamp")),
+                            _as_text(stime.get("shape"))))
+    return out
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_flatten_messages_matches_plain_python(spark, folder):
+    base = os.path.join(data_root(), folder)
+    want = []
+    for r in brute.load(base, "feed_messages"):
+        want += _flatten(brute.as_object(brute.text_of(r["value"])))
+    cols = ["uri", "time", "snapshot_ts", "station_uri", "stop_uri", "route_uri", "route_name", "dep_ts", "shape"]
+    got = [tuple(r) for r in jobs.flatten_snapshot_messages(spark, base).select(*cols).collect()]
+    key = lambda t: tuple((v is not None, str(v)) for v in t)
+    assert sorted(got, key=key) == sorted(want, key=key)
