@@ -194,3 +194,62 @@ def test_flatten_messages_matches_plain_python(spark, folder):
     got = [tuple(r) for r in jobs.flatten_snapshot_messages(spark, base).select(*cols).collect()]
     key = lambda t: tuple((v is not None, str(v)) for v in t)
     assert sorted(got, key=key) == sorted(want, key=key)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_wrap_feed_documents_matches_plain_python(spark, folder):
+    base = os.path.join(data_root(), folder)
+    want = {}
+    for r in brute.load(base, "feed_polls"):
+        doc = brute.as_object(r["body"]) if r["http_status"] == 200 else None
+        if doc is None:
+            continue
+        fetched = int(r["fetched_at"].timestamp() // 1)
+        snap = doc["time"] if "time" in doc else fetched
+        want[r["poll_id"]] = {"snapshot_ts": snap, "station_uri": r["station_uri"], "payload": doc}
+    got = {r.poll_id: (r.snapshot_ts, json.loads(r.value)) for r in jobs.wrap_feed_documents(spark, base).collect()}
+    assert got.keys() == want.keys()
+    for k, (snap, env) in got.items():
+        assert env == want[k]
+        w = want[k]["snapshot_ts"]
+        assert snap == (w if isinstance(w, int) and not isinstance(w, bool) else None)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_approx_quantiles_within_rank_tolerance(spark, folder):
+    base = os.path.join(data_root(), folder)
+    groups = defaultdict(list)
+    for r in brute.load(base, "headway_metrics"):
+        if r["headway_mins"] is not None:
+            groups[(r["station_uri"], r["route_uri"])].append(r["headway_mins"])
+    got = {(r.station_uri, r.route_uri): r for r in jobs.approx_headway_quantiles_by_pair(spark, base).collect()}
+    assert got.keys() == groups.keys()
+    for key, values in groups.items():
+        values.sort()
+        n = len(values)
+        row = got[key]
+        assert row.n == n
+        tol = -(-n // 100)
+        for q, v in ((0.5, row.p50), (0.9, row.p90), (0.95, row.p95)):
+            target = (int(q * 100) * (n - 1)) // 100
+            ranks = [i for i, x in enumerate(values) if x == v]
+            assert ranks, (key, q, v)
+            assert ranks[0] - tol <= target <= ranks[-1] + tol, (key, q, v, target, ranks[0], ranks[-1])
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_approx_distinct_within_five_percent(spark, folder):
+    base = os.path.join(data_root(), folder)
+    exact = defaultdict(set)
+    rows = Counter()
+    for r in brute.load(base, "departures"):
+        if r["dep_ts"] is None:
+            continue
+        day = dt.datetime.fromtimestamp(r["dep_ts"], tz=dt.timezone.utc).date()
+        exact[(r["station_uri"], day)].add((r["stop_uri"], r["route_uri"], r["shape"], r["dep_ts"]))
+        rows[(r["station_uri"], day)] += 1
+    got = {(r.station_uri, r.day): r for r in jobs.approx_distinct_departures_by_station_day(spark, base).collect()}
+    assert got.keys() == exact.keys()
+    for key, ids in exact.items():
+        assert got[key].rows == rows[key]
+        assert abs(got[key].departures_est - len(ids)) <= 0.05 * len(ids)
