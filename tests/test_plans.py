@@ -75,3 +75,19 @@ def test_hot_series_is_spread_over_tasks(spark):
     per_task = out.groupBy(F.spark_partition_id().alias("p")).count().collect()
     assert len(per_task) > 1
     assert max(r["count"] for r in per_task) < n // 3
+
+
+def test_look_back_prunes_date_partitions(spark, tmp_path):
+    base = os.path.join(data_root(), "sf0.01")
+    folder = tmp_path / "lake"
+    out = str(folder / "departures.parquet")
+    written = jobs.partition_departures_by_date(spark, base, out=out)
+    assert written.count() == spark.read.parquet(os.path.join(base, "departures.parquet")).count()
+    assert len([p for p in os.listdir(out) if p.startswith("dep_date=")]) > 10
+    partitioned = jobs.filter_departures_window(spark, str(folder), as_of=1742770800, minutes=120)
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    plan = partitioned._jdf.queryExecution().explainString(mode)
+    assert "PartitionFilters: [isnotnull(dep_date" in plan and "dep_date" in plan.split("PartitionFilters:")[1][:80]
+    plain = jobs.filter_departures_window(spark, base, as_of=1742770800, minutes=120)
+    assert partitioned.drop("dep_date").exceptAll(plain).count() == 0
+    assert plain.exceptAll(partitioned.drop("dep_date")).count() == 0
