@@ -89,11 +89,22 @@ def headway_summary(
 
 
 def freshness_alert(
-    spark: SparkSession, base: str, as_of: int | None = None, minutes_threshold: int = 15
+    spark: SparkSession,
+    base: str,
+    as_of: int | None = None,
+    minutes_threshold: int = 15,
+    outbox: str | None = None,
 ) -> DataFrame:
-    """Freshness verdict with an alert text when the newest departure is too old."""
+    """Freshness verdict with an alert text when the newest departure is too old.
+
+    With ``outbox`` a stale or empty result appends one outbox row.
+    """
     (dep,) = _tables(spark, base, "departures")
-    return monitoring.freshness_alert(dep, _now(as_of, lambda: departures_now(dep)), minutes_threshold)
+    now = _now(as_of, lambda: departures_now(dep))
+    res = monitoring.freshness_alert(dep, now, minutes_threshold)
+    if outbox is not None:
+        sinks.append_outbox(res, outbox, "freshness", now)
+    return res
 
 
 # --- gap alerts -----------------------------------------------------------
@@ -110,11 +121,18 @@ def gap_alert(
     station: str | None = None,
     route: str | None = None,
     exact_pairs: bool = False,
+    outbox: str | None = None,
 ) -> DataFrame:
-    """Recent abnormal headways on the busiest or requested pairs: ``(ok, alerts, digest)``."""
+    """Recent abnormal headways on the busiest or requested pairs: ``(ok, alerts, digest)``.
+
+    With ``outbox`` a result with hits appends one outbox row holding the digest.
+    """
     dep, met = _tables(spark, base, "departures", "headway_metrics")
     now = _now(as_of, lambda: departures_now(dep))
-    return alerts.gap_alert(dep, met, now, minutes, z, factor, top_n_pairs, station, route, exact_pairs)
+    res = alerts.gap_alert(dep, met, now, minutes, z, factor, top_n_pairs, station, route, exact_pairs)
+    if outbox is not None:
+        sinks.append_outbox(res, outbox, "gap", now, text="digest")
+    return res
 
 
 def gap_alert_exact_pairs(spark: SparkSession, base: str, as_of: int | None = None, **params) -> DataFrame:
@@ -459,10 +477,19 @@ def run_freshness_checks(spark: SparkSession, base: str, outbox: str | None = No
     return res.select("check_id", "status", "ok", "lag_min", "latest_dep_ts")
 
 
-def run_gap_checks(spark: SparkSession, base: str, outbox: str | None = None) -> DataFrame:
-    """Every gap request answered over the tables at its time; digests to ``outbox`` when given."""
+def run_gap_checks(
+    spark: SparkSession, base: str, outbox: str | None = None, rejected: str | None = None
+) -> DataFrame:
+    """Every gap request answered over the tables at its time.
+
+    With ``outbox`` each request with hits appends its digest; with
+    ``rejected`` the rejected requests are appended there with their reason.
+    """
     dep, met, req = _tables(spark, base, "departures", "headway_metrics", "alert_checks")
     res = checks.run_gap_checks(dep, met, req)
+    if rejected is not None:
+        bad = checks.validate_check_requests(req.where(F.col("kind") == "gap")).where(~F.col("valid"))
+        sinks.append(bad, rejected)
     if outbox is not None:
         with_time = res.join(req.select("check_id", epoch_seconds("requested_at").alias("_as_of")), "check_id")
         sinks.append_outbox(with_time, outbox, "gap", F.col("_as_of"), text="digest")

@@ -265,3 +265,27 @@ def test_landed_feed_documents(spark, tmp_path):
     assert isinstance(json.loads(got["st_c"].value)["snapshot_ts"], int)
     fixed = read_feed_documents(spark, str(tmp_path), station="central").collect()
     assert {r.station_uri for r in fixed} == {"central"}
+
+
+def test_alert_jobs_write_the_outbox(spark, tmp_path):
+    import os
+
+    from railwatch import jobs
+    from tests.conftest import data_root
+
+    base = os.path.join(data_root(), "sf0.01")
+    outbox = str(tmp_path / "outbox")
+    stale = jobs.freshness_alert(spark, base, as_of=1742770800 + 86400, outbox=outbox).first()
+    assert stale.status == "stale"
+    jobs.freshness_alert(spark, base, as_of=1742740000, outbox=outbox).first()
+    rows = spark.read.parquet(outbox).collect()
+    assert len(rows) == 1 and rows[0].kind == "freshness" and "STALE" in rows[0].text
+    assert json.loads(rows[0].payload)["text"] == rows[0].text
+    gap_box = str(tmp_path / "gap_outbox")
+    hits = jobs.gap_alert(spark, base, minutes=1440, outbox=gap_box).first()
+    if hits.alerts:
+        assert spark.read.parquet(gap_box).first().text == hits.digest
+    rejected = str(tmp_path / "rejected")
+    jobs.run_gap_checks(spark, base, rejected=rejected).count()
+    reasons = {r.reason for r in spark.read.parquet(rejected).collect()}
+    assert reasons and all(r.startswith("out of range") for r in reasons)
