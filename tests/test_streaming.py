@@ -231,3 +231,22 @@ def test_recurring_freshness_writes_one_outbox_row_per_stale_tick(spark, tmp_pat
     assert all(r.status == "stale" for r in results)
     assert len(outbox) == len(results) >= 1
     assert all(o.kind == "freshness" and "STALE" in o.text for o in outbox)
+
+
+def test_continuous_metrics_resume_state_after_a_stop(spark, tmp_path):
+    src = os.path.join(data_root(), "sf0.01", "departures.parquet")
+    want = _rounded(_continuous_reference(pq.read_table(src).to_pylist()))
+    land = str(tmp_path / "land")
+    staged = land_parts(src, land, "departures", 4, sort_by=["ts"])
+    work = str(tmp_path / "work")
+    for group in (staged[:2], staged[2:]):
+        for p in group:
+            publish(p, land, "departures")
+        q = stream_metrics.start_continuous_metrics(
+            read_stream_table(spark, land, "departures", 1), f"{work}/m", f"{work}/c", ONCE
+        )
+        stream_jobs.run_until_idle([q])
+    got = spark.read.parquet(f"{work}/m").select(
+        "station_uri", "route_uri", "dep_ts", "headway_mins", "roll_mean", "roll_std", "z", "anomaly"
+    ).collect()
+    assert _rounded([tuple(r) for r in got]) == want
