@@ -75,6 +75,9 @@ def built_requests(tmp_path_factory, spark):
             base["thresh_min"] = [None, 0, 300, 15, 5][(i // 4) % 5]
         out.append(base)
     out.append({**out[0], "check_id": 8999, "kind": "report"})
+    # Extreme but allowed summary windows: ten million minutes, and a window starting after the request.
+    out.append({**out[1], "check_id": 8998, "kind": "summary", "minutes": 10_000_000, "station": None, "route": None})
+    out.append({**out[1], "check_id": 8997, "kind": "summary", "minutes": -30, "station": None, "route": None})
     schema = pa.schema([
         ("check_id", pa.int64()), ("requested_at", pa.timestamp("us", tz="UTC")), ("source", pa.string()),
         ("kind", pa.string()), ("station", pa.string()), ("route", pa.string()), ("minutes", pa.int32()),
