@@ -676,3 +676,9 @@ def bunching_by_direction_day(spark: SparkSession, base: str, bunched_minutes: f
     """Departures following the previous one within ``bunched_minutes``, per direction and local day."""
     (dep,) = _tables(spark, base, "departures")
     return inventory.bunching_by_direction_day(dep, bunched_minutes)
+
+
+def headway_regularity_by_direction_day(spark: SparkSession, base: str) -> DataFrame:
+    """Headway regularity and expected passenger wait per direction of a route at a station and local day."""
+    (dep,) = _tables(spark, base, "departures")
+    return inventory.headway_regularity_by_direction_day(dep)

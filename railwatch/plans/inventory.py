@@ -227,6 +227,41 @@ SELECT *, {sql.utc_date("dep_ts")} AS dep_date FROM departures
 """
 
 
+def _direction_gaps(departures: DataFrame) -> DataFrame:
+    """Minutes between consecutive distinct departures of one direction of a route at a station."""
+    one = dedup_departures(departures).where(F.col("dep_ts").isNotNull()).select(
+        "station_uri", "route_uri", "shape", "dep_ts", "stop_uri", "snapshot_ts"
+    )
+    gaps = rolling_headways(one, ("route_uri", "station_uri", "shape"), ("dep_ts", "stop_uri", "snapshot_ts"))
+    return gaps.withColumn("day", local_date("dep_ts"))
+
+
+def headway_regularity_by_direction_day(departures: DataFrame) -> DataFrame:
+    """How regular service is, per station, route, direction and local day.
+
+    Over the gaps between consecutive distinct departures that end on the
+    day: their number, mean and sample deviation, the coefficient of
+    variation, and the expected wait of a passenger arriving at a random
+    time, ``sum(h^2) / (2 sum(h))`` minutes - equal to half the mean headway
+    only when service is perfectly even.
+    """
+    gaps = _direction_gaps(departures).where(F.col("headway_mins").isNotNull())
+    h = F.col("headway_mins")
+    agg = gaps.groupBy("station_uri", "route_uri", "shape", "day").agg(
+        F.count(F.lit(1)).alias("gaps"),
+        F.avg(h).alias("mean_mins"),
+        F.stddev_samp(h).alias("sd_mins"),
+        F.sum(h * h).alias("_s2"),
+        F.sum(h).alias("_s1"),
+    )
+    cv = F.when(F.col("mean_mins") != 0, F.col("sd_mins") / F.col("mean_mins"))
+    wait = F.when(F.col("_s1") != 0, F.col("_s2") / (F.lit(2.0) * F.col("_s1")))
+    return agg.select(
+        "station_uri", "route_uri", "shape", "day", "gaps", "mean_mins", "sd_mins", cv.alias("cv"),
+        wait.alias("expected_wait_mins"),
+    )
+
+
 def bunching_by_direction_day(departures: DataFrame, bunched_minutes: float = 2.0) -> DataFrame:
     """Train bunching per station, route, direction and local day.
 
@@ -236,11 +271,7 @@ def bunching_by_direction_day(departures: DataFrame, bunched_minutes: float = 2.
     by less than ``bunched_minutes``; ``longest_gap_mins`` is the longest gap
     that ends on that day.  The series window is the skew-safe chunked one.
     """
-    one = dedup_departures(departures).where(F.col("dep_ts").isNotNull()).select(
-        "station_uri", "route_uri", "shape", "dep_ts", "stop_uri", "snapshot_ts"
-    )
-    gaps = rolling_headways(one, ("route_uri", "station_uri", "shape"), ("dep_ts", "stop_uri", "snapshot_ts"))
-    days = gaps.withColumn("day", local_date("dep_ts"))
+    days = _direction_gaps(departures)
     return days.groupBy("station_uri", "route_uri", "shape", "day").agg(
         F.count(F.lit(1)).alias("departures"),
         F.count(F.when(F.col("headway_mins") < F.lit(float(bunched_minutes)), F.lit(1))).alias("bunched"),
@@ -260,3 +291,18 @@ SELECT station_uri, route_uri, shape, {sql.local_date("dep_ts")} AS day, count(*
        count(*) FILTER (WHERE h < 2.0) AS bunched, max(h) AS longest_gap_mins
 FROM gaps GROUP BY ALL
 """
+
+
+# Reference SQL: headway regularity per station, route, direction and local day.
+HEADWAY_REGULARITY_BY_DIRECTION_DAY_SQL = f"""
+WITH one AS (
+  SELECT DISTINCT station_uri, stop_uri, route_uri, shape, dep_ts FROM departures WHERE dep_ts IS NOT NULL
+), gaps AS (
+  SELECT *, {sql.minutes("dep_ts", "lag(dep_ts) OVER (PARTITION BY route_uri, station_uri, shape ORDER BY dep_ts, stop_uri NULLS FIRST)", 2)} AS h
+  FROM one
+)
+SELECT station_uri, route_uri, shape, {sql.local_date("dep_ts")} AS day, count(*) AS gaps, avg(h) AS mean_mins,
+       stddev_samp(h) AS sd_mins, CASE WHEN avg(h) <> 0 THEN stddev_samp(h) / avg(h) END AS cv,
+       CASE WHEN sum(h) <> 0 THEN sum(h * h) / (2.0 * sum(h)) END AS expected_wait_mins
+FROM gaps WHERE h IS NOT NULL GROUP BY ALL
+"""

@@ -79,3 +79,12 @@ def test_upsert_in_batches_equals_one_merge_and_reruns_are_safe(spark, tmp_path)
     upsert_batch(spark, table, parts[1], 2)
     upsert_batch(spark, table, parts[2], 3)
     assert_matches(read_merged(spark, table), dedup.UPSERT_DEPARTURES_SQL, base)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_regularity_matches_reference_sql(spark, folder):
+    base = os.path.join(data_root(), folder)
+    n = assert_matches(
+        jobs.headway_regularity_by_direction_day(spark, base), inventory.HEADWAY_REGULARITY_BY_DIRECTION_DAY_SQL, base
+    )
+    assert n > 0
