@@ -25,6 +25,7 @@ BATCH_JOBS = [
     "freshness_check_backfill", "gap_check_backfill", "quarantine_bad_messages", "message_parse_quality",
     "unknown_payload_fields", "duplicate_deliveries", "offset_gaps", "broker_lag_by_hour", "poll_failure_rate",
     "approx_top_pairs", "sigma_clipped_headway_baseline", "historical_headway_baseline", "headway_forecast",
+    "bunching_by_direction_day", "headway_regularity_by_direction_day",
 ]
 # Operators whose Python runs per Arrow batch or per group, by design.
 PANDAS_JOBS = {"approx_top_pairs": "MapInPandas", "sigma_clipped_headway_baseline": "FlatMapGroupsInPandas"}
