@@ -54,10 +54,18 @@ def _now(as_of: int | None, fallback) -> int:
 # --- headways -------------------------------------------------------------
 
 
-def departure_headways(spark: SparkSession, base: str) -> DataFrame:
-    """Headway, rolling statistics, z-score and anomaly flag for every departure row."""
+def departure_headways(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Headway, rolling statistics, z-score and anomaly flag for every departure row.
+
+    With ``out`` the metrics are also stored there, partitioned by the UTC
+    date of ``dep_ts`` (``dep_date``); only the dates present are rewritten.
+    """
     (dep,) = _tables(spark, base, "departures")
-    return hw.departure_headways(dep)
+    metrics = hw.departure_headways(dep)
+    if out is None:
+        return metrics
+    sinks.overwrite_partitions(inventory.partition_by_departure_date(metrics), out, ["dep_date"])
+    return spark.read.parquet(out).select(*metrics.columns)
 
 
 # --- monitoring -----------------------------------------------------------

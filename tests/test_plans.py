@@ -92,3 +92,12 @@ def test_look_back_prunes_date_partitions(spark, tmp_path):
     plain = jobs.filter_departures_window(spark, base, as_of=1742770800, minutes=120)
     assert partitioned.drop("dep_date").exceptAll(plain).count() == 0
     assert plain.exceptAll(partitioned.drop("dep_date")).count() == 0
+
+
+def test_flagship_stores_metrics_by_date(spark, tmp_path):
+    base = os.path.join(data_root(), "sf0.001")
+    out = str(tmp_path / "metrics")
+    stored = jobs.departure_headways(spark, base, out=out)
+    fresh = jobs.departure_headways(spark, base)
+    assert stored.count() == fresh.count()
+    assert any(p.startswith("dep_date=") for p in os.listdir(out))
