@@ -289,3 +289,17 @@ def test_alert_jobs_write_the_outbox(spark, tmp_path):
     jobs.run_gap_checks(spark, base, rejected=rejected).count()
     reasons = {r.reason for r in spark.read.parquet(rejected).collect()}
     assert reasons and all(r.startswith("out of range") for r in reasons)
+
+
+def test_command_line_runs_a_job(spark, tmp_path):
+    import os
+
+    from railwatch.__main__ import available_jobs, main
+    from tests.conftest import data_root
+
+    assert "departure_headways" in available_jobs() and "gap_alert" in available_jobs()
+    out = str(tmp_path / "gap")
+    base = os.path.join(data_root(), "sf0.001")
+    assert main(["gap_alert", base, "--out", out, "--param", "minutes=1440", "--param", "z=2.5"], spark=spark) == 0
+    row = spark.read.parquet(out).first()
+    assert row.alerts >= 0 and isinstance(row.ok, bool)
