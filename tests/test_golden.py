@@ -303,3 +303,23 @@ def test_command_line_runs_a_job(spark, tmp_path):
     assert main(["gap_alert", base, "--out", out, "--param", "minutes=1440", "--param", "z=2.5"], spark=spark) == 0
     row = spark.read.parquet(out).first()
     assert row.alerts >= 0 and isinstance(row.ok, bool)
+
+
+def test_kafka_options_and_records(spark):
+    from railwatch.sources.messages import topic_records
+    from railwatch.streaming.sources import KAFKA_COLUMNS, kafka_options, kafka_sink_options
+
+    opts = kafka_options("broker:9092", "transit.raw.snapshots")
+    assert opts == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "subscribe": "transit.raw.snapshots",
+        "startingOffsets": "latest",
+        "failOnDataLoss": "false",
+    }
+    sink = kafka_sink_options("broker:9092", "transit.raw.snapshots")
+    assert sink["kafka.acks"] == "all" and sink["kafka.enable.idempotence"] == "true" and sink["topic"]
+    assert set(KAFKA_COLUMNS.values()) == {"topic", "kafka_partition", "kafka_offset", "msg_key", "value", "broker_ts"}
+    env = spark.createDataFrame([('{"snapshot_ts": 1}',)], "value string")
+    rec = topic_records(env, key="collector-0").first()
+    assert bytes(rec.key) == b"collector-0" and bytes(rec.value) == b'{"snapshot_ts": 1}'
+    assert topic_records(env).first().key is None
