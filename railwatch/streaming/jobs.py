@@ -63,6 +63,23 @@ def start_snapshot_job(
     return [raw, deps, writer.start()]
 
 
+def await_any(spark: SparkSession, queries: list) -> None:
+    """Block until any of ``queries`` ends, then stop the others; re-raise the first failure.
+
+    This is how a multi-output job ends as a whole when one output stops.
+    """
+    try:
+        spark.streams.awaitAnyTermination()
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
+        spark.streams.resetTerminated()
+    for q in queries:
+        if q.exception() is not None:
+            raise q.exception()
+
+
 def run_until_idle(queries: list) -> None:
     """Wait for queries started with ``availableNow`` to finish; re-raise the first failure."""
     for q in queries:

@@ -250,3 +250,14 @@ def test_continuous_metrics_resume_state_after_a_stop(spark, tmp_path):
         "station_uri", "route_uri", "dep_ts", "headway_mins", "roll_mean", "roll_std", "z", "anomaly"
     ).collect()
     assert _rounded([tuple(r) for r in got]) == want
+
+
+def test_a_job_ends_when_any_output_ends(spark, sf001, tmp_path):
+    work = str(tmp_path)
+    stream = read_stream_table(spark, sf001, "feed_polls")
+    short = stream_jobs.start_poll_publisher(stream, f"{work}/a", f"{work}/ca", trigger=ONCE)
+    long_running = stream_jobs.start_poll_publisher(
+        read_stream_table(spark, sf001, "feed_polls"), f"{work}/b", f"{work}/cb", trigger={"processingTime": "1 hour"}
+    )
+    stream_jobs.await_any(spark, [short, long_running])
+    assert not short.isActive and not long_running.isActive
