@@ -41,8 +41,8 @@ def start_snapshot_job(
 
     ``out`` receives ``raw``, ``departures`` and ``metrics`` folders;
     ``checkpoints`` one checkpoint folder per output.  Returns the three
-    streaming queries; wait on them with ``spark.streams.awaitAnyTermination()``
-    so that the job ends when any output stops.
+    streaming queries; wait on them with :func:`await_any` so that the job
+    ends when any output stops.
     """
     raw = _file_sink(
         raw_archive(messages_stream), os.path.join(out, "raw"), os.path.join(checkpoints, "raw"), trigger
