@@ -28,6 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from railwatch.operators.dedup import dedup_departures
 from railwatch.operators.headways import (
     ANOMALY_Z,
     FRAME_ROWS,
@@ -46,18 +47,28 @@ STATE_SCHEMA = "last_dep_ts bigint, listed string, recent string"
 ARRIVAL_ORDER = ["ts", "snapshot_ts", "station_uri", "route_uri", "dep_ts", "stop_uri", "shape", "snapshot_dt"]
 
 
-def batch_metrics(batch: DataFrame, frame: int = FRAME_ROWS, threshold: float = ANOMALY_Z) -> DataFrame:
-    """Metrics of one micro-batch alone, in the stored layout."""
+def batch_metrics(
+    batch: DataFrame, frame: int = FRAME_ROWS, threshold: float = ANOMALY_Z, dedup: bool = False
+) -> DataFrame:
+    """Metrics of one micro-batch alone, in the stored layout.
+
+    With ``dedup`` the batch's repeated listings of one departure are first
+    collapsed to the earliest, so re-polls within the batch give no zero gaps.
+    """
+    if dedup:
+        batch = dedup_departures(batch)
     cols = ["station_uri", "route_uri", "dep_ts", "snapshot_ts", "snapshot_dt", "stop_uri", "shape"]
     order = ORDER_COLUMNS + ("snapshot_dt",)
     out = rolling_headways_single_window(batch.select(*cols), SERIES_KEYS, order, frame, threshold)
     return out.select(*METRIC_OUTPUT)
 
 
-def start_microbatch_metrics(departures_stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
+def start_microbatch_metrics(
+    departures_stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, dedup: bool = False
+):
     """Start the per-micro-batch metrics stream, appending each batch's metrics under ``out``."""
     def store(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch_metrics(batch), out, batch_id)
+        write_batch(batch_metrics(batch, dedup=dedup), out, batch_id)
 
     writer = departures_stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     if trigger:

@@ -261,3 +261,19 @@ def test_a_job_ends_when_any_output_ends(spark, sf001, tmp_path):
     )
     stream_jobs.await_any(spark, [short, long_running])
     assert not short.isActive and not long_running.isActive
+
+
+def test_microbatch_metrics_can_collapse_repolls(spark):
+    # Made up for the test: three departures, each listed by two polls.
+    t0 = 1704110400
+    rows = []
+    for t in (t0, t0 + 300, t0 + 600):
+        for poll in (0, 1):
+            rows.append((None, None, t - 300 + 60 * poll, None, "s", "p1", "r_subway", "R", t, "north", None))
+    from railwatch.schemas import DEPARTURES
+
+    df = spark.createDataFrame(rows, DEPARTURES)
+    plain = [r.headway_mins for r in stream_metrics.batch_metrics(df).orderBy("dep_ts", "snapshot_ts").collect()]
+    collapsed = [r.headway_mins for r in stream_metrics.batch_metrics(df, dedup=True).orderBy("dep_ts").collect()]
+    assert plain == [None, 0.0, 5.0, 0.0, 5.0, 0.0]
+    assert collapsed == [None, 5.0, 5.0]
