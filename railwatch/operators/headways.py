@@ -20,9 +20,10 @@ task ever holds more than one chunk of one series.  Only the first
 also receives a *halo*: copies of the last ``frame + 1`` rows that precede it
 in its series, ordered before the chunk's own rows and dropped after the
 window.  The halo comes from the tails of earlier chunks (at most
-``frame + 1`` rows per chunk, selected by a group limit before any shuffle),
-so the result is exact whatever the chunk sizes are, including chunks with
-fewer rows than the frame.
+``frame + 1`` rows per chunk, taken from the already shuffled rows), so the
+result is exact whatever the chunk sizes are, including chunks with fewer
+rows than the frame.  Rows and halo are hash-partitioned the same way, so
+their union keeps the partitioning and the window adds no exchange.
 """
 
 from __future__ import annotations
@@ -80,13 +81,17 @@ def rolling_headways(
     order_cols = [F.col(c).asc_nulls_first() for c in order]
     data_cols = list(df.columns)
     chunk = F.coalesce(F.floor(F.col("dep_ts") / F.lit(chunk_seconds)).cast("long"), F.lit(_NULL_CHUNK))
-    base = df.withColumn("_chunk", chunk)
+    base = df.withColumn("_chunk", chunk).withColumn("_target", F.col("_chunk"))
     edge = frame + 1
 
-    # The last `edge` rows of every chunk.  A row_number filter becomes a group
-    # limit applied before the shuffle, so only these rows are moved.
-    from_end = Window.partitionBy(*keys, "_chunk").orderBy(*[F.col(c).desc_nulls_last() for c in order])
-    tails = base.withColumn("_from_end", F.row_number().over(from_end)).where(F.col("_from_end") <= edge)
+    # One full shuffle: rows hash-partitioned by (series, chunk).  The tails are
+    # taken from the same shuffled rows, and the halo is shuffled the same way,
+    # so the union keeps that partitioning and the window needs no further exchange.
+    shuffled = base.select(*data_cols, "_chunk", "_target").repartition(*keys, "_target")
+    rows = shuffled.withColumn("_halo", F.lit(False))
+    # `_target` equals `_chunk` on these rows; naming it keeps the shuffle's partitioning usable.
+    from_end = Window.partitionBy(*keys, "_target").orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    tails = shuffled.withColumn("_from_end", F.row_number().over(from_end)).where(F.col("_from_end") <= edge)
     # A tail row belongs to the halo of every later chunk whose first tail row
     # lies within the next `edge` tail rows of its series.
     per_series = Window.partitionBy(*keys).orderBy("_chunk", *order_cols).rowsBetween(1, edge)
@@ -95,8 +100,7 @@ def rolling_headways(
         "_chunk",
         F.explode(F.filter("_later", lambda c: c > F.col("_chunk"))).alias("_target"),
         F.lit(True).alias("_halo"),
-    )
-    rows = base.select(*data_cols, "_chunk", F.col("_chunk").alias("_target"), F.lit(False).alias("_halo"))
+    ).repartition(*keys, "_target")
     w = Window.partitionBy(*keys, "_target").orderBy("_chunk", *order_cols)
     out = _with_stats(rows.unionByName(halo), w, frame, threshold).where(~F.col("_halo"))
     return out.select(*data_cols, "headway_mins", "roll_mean", "roll_std", "z", "anomaly")

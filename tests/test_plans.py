@@ -54,7 +54,8 @@ def test_flagship_shuffles_by_series_and_day(spark):
     import re
 
     keys = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
-    assert any("route_uri" in k and "station_uri" in k and "_chunk" in k for k in keys)
+    # The day chunk of a row is its `_target` (a halo row's target is a later day).
+    assert any("route_uri" in k and "station_uri" in k and "_target" in k for k in keys)
 
 
 def test_hot_series_is_spread_over_tasks(spark):
@@ -73,7 +74,14 @@ def test_hot_series_is_spread_over_tasks(spark):
         F.lit("n").alias("shape"),
     )
     out = rolling_headways(df, chunk_seconds=86400).where("station_uri = 'hot'")
-    per_task = out.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    # Size-based merging of small partitions would hide how the rows are keyed, so it is off here.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        per_task = out.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    finally:
+        spark.conf.set(key, before)
     assert len(per_task) > 1
     assert max(r["count"] for r in per_task) < n // 3
 
