@@ -61,3 +61,23 @@ def test_order_and_time_shift_do_not_matter(spark, rows, shift):
     shuffled = _frame(spark, list(reversed(rows)), shift).orderBy(F.rand(7))
     moved = _norm(rolling_headways(shuffled, chunk_seconds=900).collect(), shift)
     assert moved == base
+
+
+def test_window_result_does_not_depend_on_shuffle_settings(spark):
+    import os
+
+    from railwatch.operators.headways import departure_headways
+    from railwatch.sources.tables import read_table
+    from tests.conftest import data_root
+
+    dep = read_table(spark, os.path.join(data_root(), "odd"), "departures")
+    base = _norm(departure_headways(dep).collect())
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")}
+    try:
+        for aqe, parts in (("false", "3"), ("false", "17"), ("true", "64")):
+            spark.conf.set("spark.sql.adaptive.enabled", aqe)
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            assert _norm(departure_headways(dep).collect()) == base
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
