@@ -277,3 +277,19 @@ def test_microbatch_metrics_can_collapse_repolls(spark):
     collapsed = [r.headway_mins for r in stream_metrics.batch_metrics(df, dedup=True).orderBy("dep_ts").collect()]
     assert plain == [None, 0.0, 5.0, 0.0, 5.0, 0.0]
     assert collapsed == [None, 5.0, 5.0]
+
+
+def test_landed_documents_as_a_stream(spark, tmp_path):
+    from railwatch.sources.messages import read_feed_documents
+
+    land = tmp_path / "docs"
+    land.mkdir()
+    # Made-up feed documents, one per file.
+    (land / "a.json").write_text('{"uri": "st_a", "time": 1704110400, "stops": []}')
+    (land / "b.json").write_text('{"uri": "st_b", "stops": [')
+    stream = read_feed_documents(spark, str(land), stream=True)
+    work = str(tmp_path / "out")
+    q = stream.writeStream.format("parquet").option("path", work).option("checkpointLocation", work + "_chk").trigger(availableNow=True).start()
+    stream_jobs.run_until_idle([q])
+    rows = spark.read.parquet(work).collect()
+    assert [(r.station_uri, r.snapshot_ts) for r in rows] == [("st_a", 1704110400)]
