@@ -11,8 +11,9 @@ loss, whatever the size of the table.
 
 from __future__ import annotations
 
+import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -27,25 +28,36 @@ END_ID = 0
 GROUP_PIECES = 50_000
 #: Shares of a group's pieces, the shortest, that fill gaps at the end; the share that needs fewest sequences holds.
 FILLERS = (0.3, 0.7)
-_ENCODE_CHARS = 1 << 20
+
+
+#: How a text is split before byte pairs are merged.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(definition: str):
-    from tokenizers import Tokenizer
+def encoder(definition: str):
+    """Fast encoder with the vocabulary of a byte-level BPE ``definition`` (the JSON text of a tokenizer file).
+
+    Such a file writes every byte as a visible character: printable ones as
+    themselves, the others in order from U+0100 on. Ids rise in merge order, so
+    they serve as merge ranks.
+    """
+    import tiktoken
 
-    return Tokenizer.from_str(definition)
+    known = json.loads(definition)
+    special = {t["content"]: t["id"] for t in known["added_tokens"]}
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    byte = {chr(b): b for b in visible}
+    byte |= {chr(0x100 + i): b for i, b in enumerate(b for b in range(256) if b not in visible)}
+    ranks = {bytes(byte[c] for c in token): i for token, i in known["model"]["vocab"].items() if token not in special}
+    return tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
-def _encoded(texts: list[str], definition: str) -> Iterator[np.ndarray]:
-    """Token ids of each text and the end id, a bounded amount of text at a time."""
-    tokenizer, start, chars = _tokenizer(definition), 0, 0
-    for i, text in enumerate(texts):
-        chars += len(text)
-        if chars >= _ENCODE_CHARS or i == len(texts) - 1:
-            for found in tokenizer.encode_batch_fast(texts[start : i + 1], add_special_tokens=False):
-                yield np.array([*found.ids, END_ID], "<u4")
-            start, chars = i + 1, 0
+def _encoded(texts: Iterable[str | None], definition: str) -> Iterator[np.ndarray]:
+    """Token ids of each text and the end id."""
+    encode = encoder(definition).encode_to_numpy
+    for text in texts:
+        yield np.append(encode(text or "", allowed_special="all"), END_ID).astype("<u4")
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = LENGTH) -> DataFrame:
@@ -61,12 +73,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = LENGTH) ->
     schema = pa.schema([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         for batch in batches:
             rows: list[int] = []
             made: list[tuple[int, int, int, bytes]] = []
             held = 0
-            for row, ids in enumerate(_encoded([t or "" for t in batch["text"].to_pylist()], definition)):
+            for row, ids in enumerate(_encoded((t.as_py() for t in batch["text"]), definition)):
                 first = len(ids) % length or length
                 bounds = [0, *range(min(first, len(ids)), len(ids) + 1, length)]
                 for piece, (a, b) in enumerate(zip(bounds, bounds[1:])):

@@ -32,6 +32,17 @@ def check(found, docs: list, length: int) -> int:
     return found["sequence_id"].nunique()
 
 
+def test_encoder_gives_the_ids_of_the_tokenizer_file():
+    with open(FILE, encoding="utf-8") as file:
+        encode = packing.encoder(file.read()).encode_to_numpy
+    tokenizer, rng = Tokenizer.from_file(FILE), random.Random(2)
+    alphabet = "abc XYZ'é\u00ad\u00a0ß中文🙂\u0301\n\t\r  12½,.!<|>'s'll\x00\x7f"
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randrange(60))) for _ in range(3000)]
+    texts += ["a<|endoftext|>b <|endoftext|>", "  \n  x  ", "z" * 5000, " " * 3000 + "y"]
+    for text in texts:
+        assert encode(text, allowed_special="all").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_pieces_and_places(documents):
     rng = random.Random(1)
     docs = [(i, " ".join(rng.choice(["alpha", "été", "x1", "\n"]) for _ in range(rng.randrange(0, 150)))) for i in range(400)]
