@@ -7,8 +7,8 @@ and only where a pair can reach the threshold:
 1. Documents with equal sets count once. Each block of n-grams counts, per
    document, those that another set holds too. A document with too few of them
    for its size links with nothing; most documents end here.
-2. Of the rest, two sets can only link if they share one of the first few
-   n-grams in a fixed order (how many follows from their size). Every list of
+2. Of the rest, two sets can only link if they share one of their first few
+   n-grams, rarest first (how many follows from their size). Every list of
    sets that share such an n-gram is compared with one of its members, a few
    times with different members; sets that are linked already need no further
    comparison. Pairs in one list that are still in different components are
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from railwatch.llm.components import components
 from railwatch.llm.storage import read, stored
-from railwatch.llm.words import hashed_words, mix, windows
+from railwatch.llm.words import from_planes, hashed_words, mix, to_planes, windows
 
 WORDS = 5
 #: A pair links when PERCENT of the union's n-grams are common.
@@ -36,7 +36,8 @@ BLOCKS = 64
 BLOCK_BYTES = 32 << 20
 _ROWS = 60_000
 _MARK = np.uint16(65535)
-_STAR_ROUNDS = 3
+#: Members that a set is compared with in each round, before the rest is compared one by one.
+_PARTNERS = (1, 8, 16, 32)
 
 
 def ngram_sets(column: pa.Array, size: int = WORDS) -> Iterator[np.ndarray]:
@@ -93,7 +94,7 @@ def _incidence(docs: DataFrame, blocks: int) -> DataFrame:
                 bounds = np.searchsorted(block, np.arange(blocks + 1, dtype=np.uint64))
                 for b, (i, j) in enumerate(zip(bounds, bounds[1:])):
                     about = [batch["doc_id"].to_pylist(), sizes.tobytes(), counts.tobytes()] if b == 0 else [None] * 3
-                    row = [b, hashes[i:j].astype("<u8").tobytes(), owners[i:j].tobytes(), codes.tobytes(), *about]
+                    row = [b, to_planes(hashes[i:j]), owners[i:j].tobytes(), codes.tobytes(), *about]
                     yield pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(row, schema)], schema=schema)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
@@ -107,7 +108,7 @@ def _block_counts(block: pa.Table) -> pa.Table:
     for hashed, owners, code, ids, sizes, counts in zip(*(block[c].to_pylist() for c in ("hashes", "owners", "codes", "doc_ids", "sizes", "counts"))):
         owner = np.frombuffer(owners, np.uint16)
         code = np.frombuffer(code, np.int64)
-        hashes.append(np.frombuffer(hashed, np.uint64))
+        hashes.append(from_planes(hashed, np.uint64))
         codes.append(np.where(owner == _MARK, 0, np.append(code, 0)[np.minimum(owner, len(code))]))
         if ids is not None:
             out.append((code, pa.array(ids, pa.int64()), np.frombuffer(sizes, np.int32), np.frombuffer(counts, np.int32)))
@@ -142,32 +143,60 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(overlap * 100 >= union * PERCENT).select("a", "b")
 
 
+def _prefixes(sets: DataFrame) -> DataFrame:
+    """code, size, ``shared``, ``ngram`` and ``place`` for the n-grams of which two linked sets share at least one.
+
+    The rarest come first, so passages that many sets hold are seldom among
+    them. N-grams of a single set fill places but are left out: ``shared``
+    counts the others, and ``place`` is the n-gram's place among them.
+    """
+    each = sets.select("code", F.size("ngrams").alias("size"), F.explode("ngrams").alias("ngram"))
+    counts = each.groupBy("ngram").count().where("count > 1")
+    shared = each.join(counts, "ngram").groupBy("code", "size").agg(F.sort_array(F.collect_list(F.struct("count", "ngram"))).alias("_shared"))
+    places = F.col("size") - _needed(F.col("size")) + 1 - (F.col("size") - F.size("_shared"))
+    first = F.slice("_shared", F.lit(1), F.greatest(places, F.lit(0)).cast("int"))
+    return shared.select("code", "size", F.size("_shared").alias("shared"), F.posexplode(first["ngram"]).alias("place", "ngram"))
+
+
+def _may_link(other: str) -> Column:
+    """Whether a row's set and the other one, whose columns start with ``other``, can reach the threshold.
+
+    They hold n-grams in one order, so what comes before a common n-gram can
+    only match there, and what comes after only after it.
+    """
+    place, shared, size = (F.col(f"{other}{name}") for name in ("place", "shared", "size"))
+    most = F.least("place", place) + F.least(F.col("shared") - F.col("place"), shared - place)
+    return most * (100 + PERCENT) >= (F.col("size") + size) * PERCENT
+
+
 def _links_between(sets: DataFrame) -> DataFrame:
     """Links (a, b) that connect all ``sets`` (code, ngrams) that linked pairs connect."""
-    first = F.size("ngrams") - _needed(F.size("ngrams")) + 1
-    lists = stored(sets.select("code", F.size("ngrams").alias("size"), F.explode(F.slice("ngrams", F.lit(1), first.cast("int"))).alias("ngram")), "lists")
+    lists = stored(_prefixes(sets), "lists")
+    columns = ["code", "component", "size", "shared", "place"]
     links = None
-    for turn in range(_STAR_ROUNDS + 1):
+    for turn in range(len(_PARTNERS) + 1):
         # Only lists whose sets are not all in one component need more work.
         labelled = lists.withColumn("component", F.col("code")) if links is None else lists.join(
             components(links).withColumnRenamed("node", "code"), "code", "left"
         ).withColumn("component", F.coalesce("component", "code"))
-        centre = F.min(F.struct(F.xxhash64("code", F.lit(turn)), "code", "component", "size")).alias("centre")
+        # At first all lists of a group agree on one member; later each list has its own.
+        drawn = F.xxhash64("code", *(["ngram", F.lit(turn)] if turn else []))
+        centre = F.min(F.struct(drawn, *columns)).alias("centre")
         split = labelled.groupBy("ngram").agg(F.min("component").alias("_a"), F.max("component").alias("_b"), centre).where("_a <> _b")
         open_lists = stored(labelled.join(split.select("ngram", "centre"), "ngram"), "open-lists")
         if open_lists.isEmpty():
             break
-        if turn < _STAR_ROUNDS:
-            pairs = open_lists.select("code", "size", "component", F.col("centre.code").alias("_code"), F.col("centre.size").alias("_size"), F.col("centre.component").alias("_component"))
+        if turn < len(_PARTNERS):
+            pairs = open_lists.select(*columns, *(F.col(f"centre.{c}").alias(f"_{c}") for c in columns))
         else:
-            other = open_lists.select("ngram", F.col("code").alias("_code"), F.col("size").alias("_size"), F.col("component").alias("_component"))
+            other = open_lists.select("ngram", *(F.col(c).alias(f"_{c}") for c in columns))
             pairs = open_lists.join(other, "ngram").where("code < _code")
-        near = (F.col("size") * 100 >= F.col("_size") * PERCENT) & (F.col("_size") * 100 >= F.col("size") * PERCENT)
-        pairs = pairs.where(near & (F.col("component") != F.col("_component")))
+        pairs = pairs.where(_may_link("_") & (F.col("component") != F.col("_component")))
         counted = pairs.groupBy(F.col("code").alias("a"), F.col("_code").alias("b")).count()
-        if turn < _STAR_ROUNDS:
-            # The member that shares most lists is the likeliest to link.
-            counted = counted.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+        if turn < len(_PARTNERS):
+            # Members that share most lists are the likeliest to link.
+            likeliest = F.slice(F.sort_array(F.collect_list(F.struct("count", "b")), asc=False), 1, _PARTNERS[turn])
+            counted = counted.groupBy("a").agg(likeliest.alias("_best")).select("a", F.explode("_best.b").alias("b"))
         found = stored(_linked(counted.select("a", "b"), sets), "found")
         links = found if links is None else links.unionByName(found)
     return links

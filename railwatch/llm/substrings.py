@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railwatch.llm.storage import read, stored
-from railwatch.llm.words import hashed_words, text_bytes, windows
+from railwatch.llm.words import from_planes, hashed_words, text_bytes, to_planes, windows
 
 WINDOW = 20
 BLOCKS = 64
@@ -29,16 +29,6 @@ RUN_BYTES = 16 << 20
 _LAST = (1 << 63) - 1
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """Bytes of ``values`` by significance; the upper ones of sorted values compress to nearly nothing."""
-    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
-
-
-def _values(planes: bytes, dtype: type) -> np.ndarray:
-    size = np.dtype(dtype).itemsize
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(size, -1).T).view(dtype)[:, 0] if planes else np.zeros(0, dtype)
-
-
 def _runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     offsets = text_bytes(batch["text"])[1]
     start = 0
@@ -85,8 +75,8 @@ def _places(docs: DataFrame, blocks: int, size: int) -> DataFrame:
                 block = (hashes >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)
                 bounds = np.searchsorted(block, np.arange(blocks + 1, dtype=np.uint64))
                 for b, (i, j) in enumerate(zip(bounds, bounds[1:])):
-                    about = [_planes(codes), _planes(repeats.astype(np.uint32))] if b == 0 else [None, None]
-                    row = [number, b, _planes(hashes[i:j]), at[i:j].astype(np.uint32).tobytes(), _planes(ids), _planes(first.astype(np.uint32)), *about]
+                    about = [to_planes(codes), to_planes(repeats.astype(np.uint32))] if b == 0 else [None, None]
+                    row = [number, b, to_planes(hashes[i:j]), at[i:j].astype(np.uint32).tobytes(), to_planes(ids), to_planes(first.astype(np.uint32)), *about]
                     yield pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(row, schema)], schema=schema)
                 number += 1
 
@@ -98,10 +88,10 @@ def _late_places(block: pa.Table) -> pa.Table:
     """Per run, the places whose window starts earlier in another run."""
     hashes, ids, starts, runs, places = [], [], [], [], []
     for k, row in enumerate(block.select(["hashes", "at", "ids", "first"]).to_pylist()):
-        at, first = np.frombuffer(row["at"], np.uint32), _values(row["first"], np.uint32)
+        at, first = np.frombuffer(row["at"], np.uint32), from_planes(row["first"], np.uint32)
         text = np.searchsorted(first, at, "right") - 1
-        hashes.append(_values(row["hashes"], np.uint64))
-        ids.append(_values(row["ids"], np.int64)[text])
+        hashes.append(from_planes(row["hashes"], np.uint64))
+        ids.append(from_planes(row["ids"], np.int64)[text])
         starts.append(at - first[text])
         runs.append(np.full(len(at), k, np.int32))
         places.append(at)
@@ -136,8 +126,8 @@ def repeated_spans(docs: DataFrame, size: int = WINDOW) -> DataFrame:
 
     def spans(run: pa.Table) -> pa.Table:
         about = next(r for r in run.to_pylist() if r["codes"] is not None)
-        ids, codes, first = _values(about["ids"], np.int64), _values(about["codes"], np.int64), _values(about["first"], np.uint32).astype(np.int64)
-        places = np.concatenate([_values(about["repeats"], np.uint32), *(np.frombuffer(x.as_py(), np.uint32) for x in run["late"])]).astype(np.int64)
+        ids, codes, first = from_planes(about["ids"], np.int64), from_planes(about["codes"], np.int64), from_planes(about["first"], np.uint32).astype(np.int64)
+        places = np.concatenate([from_planes(about["repeats"], np.uint32), *(np.frombuffer(x.as_py(), np.uint32) for x in run["late"])]).astype(np.int64)
         places.sort()
         text = np.searchsorted(first, places, "right") - 1
         # A span ends where the next window starts behind it or in another text.

@@ -105,3 +105,13 @@ def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     last = np.repeat(words.first[1:], np.diff(words.first))[:n]
     at = np.flatnonzero(np.arange(n) + size <= last)
     return mix(total[at]), at
+
+
+def to_planes(values: np.ndarray) -> bytes:
+    """Bytes of ``values`` by significance; the upper ones of sorted values compress to nearly nothing."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def from_planes(planes: bytes, dtype: type) -> np.ndarray:
+    size = np.dtype(dtype).itemsize
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(size, -1).T).view(dtype)[:, 0] if planes else np.zeros(0, dtype)
