@@ -169,16 +169,18 @@ def _may_link(other: str) -> Column:
     return most * (100 + PERCENT) >= (F.col("size") + size) * PERCENT
 
 
-def _links_between(sets: DataFrame) -> DataFrame:
-    """Links (a, b) that connect all ``sets`` (code, ngrams) that linked pairs connect."""
+def _connected(sets: DataFrame) -> DataFrame | None:
+    """``code`` and ``component`` of the ``sets`` (code, ngrams) that link with another; None if there are none.
+
+    Linked sets always share a list. So once no list holds two components, the
+    components are whole, and labels of earlier turns need not be.
+    """
     lists = stored(_prefixes(sets), "lists")
     columns = ["code", "component", "size", "shared", "place"]
-    links = None
+    links = labels = None
     for turn in range(len(_PARTNERS) + 1):
         # Only lists whose sets are not all in one component need more work.
-        labelled = lists.withColumn("component", F.col("code")) if links is None else lists.join(
-            components(links).withColumnRenamed("node", "code"), "code", "left"
-        ).withColumn("component", F.coalesce("component", "code"))
+        labelled = _labelled(lists, labels)
         # At first all lists of a group agree on one member; later each list has its own.
         drawn = F.xxhash64("code", *(["ngram", F.lit(turn)] if turn else []))
         centre = F.min(F.struct(drawn, *columns)).alias("centre")
@@ -199,7 +201,16 @@ def _links_between(sets: DataFrame) -> DataFrame:
             counted = counted.groupBy("a").agg(likeliest.alias("_best")).select("a", F.explode("_best.b").alias("b"))
         found = stored(_linked(counted.select("a", "b"), sets), "found")
         links = found if links is None else links.unionByName(found)
-    return links
+        # Before pairs are compared one by one, and after it, labels must be final.
+        labels = components(links, None if turn >= len(_PARTNERS) - 1 else 1).withColumnRenamed("node", "code")
+    return labels
+
+
+def _labelled(rows: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """``rows`` with the ``component`` of their code; sets without a label are their own."""
+    if labels is None:
+        return rows.withColumn("component", F.col("code"))
+    return rows.join(labels, "code", "left").withColumn("component", F.coalesce("component", "code"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -232,12 +243,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     texts = docs.join(likely.select("doc_id").distinct(), "doc_id", "left_semi").select("text")
     sets = texts.mapInArrow(with_sets, "code long, ngrams array<long>").join(likely.select("code"), "code", "left_semi")
-    links = _links_between(stored(sets.dropDuplicates(["code"]), "sets"))
-    if links is None:
-        labelled = rows.withColumn("component", F.col("code"))
-    else:
-        labels = components(links).withColumnRenamed("node", "code")
-        labelled = rows.join(labels, "code", "left").withColumn("component", F.coalesce("component", "code"))
+    labelled = _labelled(rows, _connected(stored(sets.dropDuplicates(["code"]), "sets")))
     smallest = labelled.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("_smallest"))
     found = labelled.join(smallest, (labelled["component"] == smallest["component"]) & (F.col("n_shingles") > 0), "left")
     return found.select("doc_id", F.col("n_shingles").cast("long"), F.coalesce("_smallest", "doc_id").alias("component_id"))
