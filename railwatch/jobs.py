@@ -574,7 +574,7 @@ def headway_metrics_microbatch(spark: SparkSession, base: str, work: str | None
     stream = read_stream_table(spark, base, "departures")
     q = stream_metrics.start_microbatch_metrics(stream, f"{work}/metrics", f"{work}/checkpoint", _ONCE)
     stream_jobs.run_until_idle([q])
-    return spark.read.parquet(f"{work}/metrics").drop("batch_id")
+    return spark.read.schema(stream_metrics.METRIC_SCHEMA).parquet(f"{work}/metrics").drop("batch_id")
 
 
 def headway_metrics_continuous(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:

@@ -55,8 +55,8 @@ def distinct_records(messages: DataFrame) -> DataFrame:
 
 def quarantine_bad_messages(messages: DataFrame) -> DataFrame:
     """Records that yield no departures, with the reason: ``null``, ``not_json`` or ``no_departures``."""
-    status = with_message_status(distinct_records(messages))
-    bad = status.where(F.col("n_departures") == 0)
+    # Copies are removed last, so that the texts of good messages are never shuffled.
+    bad = distinct_records(with_message_status(messages).where(F.col("n_departures") == 0))
     reason = (
         F.when(F.col("value").isNull(), F.lit("null"))
         .when(~F.col("is_object"), F.lit("not_json"))
@@ -86,7 +86,7 @@ def unknown_payload_fields(messages: DataFrame) -> DataFrame:
     The size is the length in characters of the value re-written as compact
     JSON (Spark's ``to_json`` of the parsed value, non-ASCII kept as is).
     """
-    recs = distinct_records(messages).select(*RECORD, F.try_parse_json(decode("value")).alias("v"))
+    recs = messages.select(*RECORD, F.try_parse_json(decode("value")).alias("v"))
     payload = F.try_variant_get(F.col("v"), "$.payload", "variant")
     objects = recs.where(F.schema_of_variant(F.col("v")).startswith("OBJECT")).select(
         *RECORD, payload.alias("p")
@@ -94,9 +94,10 @@ def unknown_payload_fields(messages: DataFrame) -> DataFrame:
     fields = objects.select(
         *RECORD, F.explode(F.try_variant_get(F.col("p"), "$", "map<string,variant>")).alias("field", "val")
     ).where(~F.col("field").isin(*KNOWN_PAYLOAD_FIELDS))
-    return fields.groupBy("field").agg(
+    sizes = fields.select(*RECORD, "field", F.length(F.to_json(F.col("val"))).alias("chars"))
+    return sizes.dropDuplicates([*RECORD, "field"]).groupBy("field").agg(
         F.count(F.lit(1)).alias("records"),
-        F.max(F.length(F.to_json(F.col("val")))).cast("long").alias("max_chars"),
+        F.max("chars").cast("long").alias("max_chars"),
     )
 
 
@@ -124,15 +125,16 @@ def offset_gaps(messages: DataFrame, chunk: int = 1_000_000) -> DataFrame:
 
 def broker_lag_by_hour(messages: DataFrame, late_sec: int = 300) -> DataFrame:
     """Per UTC hour of arrival: records with an integer snapshot time and their broker lag."""
-    recs = distinct_records(messages).select("broker_ts", F.try_parse_json(decode("value")).alias("v"))
+    recs = messages.select(*RECORD, "broker_ts", F.try_parse_json(decode("value")).alias("v"))
     snap = F.try_variant_get(F.col("v"), "$.snapshot_ts", "variant")
     typed = recs.where(F.schema_of_variant(F.col("v")).startswith("OBJECT")).select(
+        *RECORD,
         "broker_ts",
         F.when(F.schema_of_variant(snap).isin(*_INTEGER_VARIANTS), F.try_variant_get(snap, "$", "bigint")).alias(
             "snapshot_ts"
         ),
     ).where(F.col("snapshot_ts").isNotNull())
-    lagged = typed.select(
+    lagged = distinct_records(typed).select(
         utc_hour_start("broker_ts").alias("hour_start"),
         (epoch_seconds("broker_ts") - F.col("snapshot_ts")).alias("lag_sec"),
     )

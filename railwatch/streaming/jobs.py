@@ -9,6 +9,7 @@ its own ``batch_id`` partition, so a replayed batch replaces itself.
 from __future__ import annotations
 
 import os
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,12 +82,22 @@ def await_any(spark: SparkSession, queries: list) -> None:
 
 
 def run_until_idle(queries: list) -> None:
-    """Wait for queries started with ``availableNow`` to finish; re-raise the first failure."""
-    for q in queries:
-        q.awaitTermination()
-    for q in queries:
-        if q.exception() is not None:
-            raise q.exception()
+    """Wait for queries started with ``availableNow`` to finish; the first failure stops the others and is re-raised."""
+    try:
+        running = list(queries)
+        while running:
+            for q in queries:
+                if q.exception() is not None:
+                    raise q.exception()
+            running[0].awaitTermination(1)
+            running = [q for q in running if q.isActive]
+        for q in queries:
+            if q.exception() is not None:
+                raise q.exception()
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
 
 
 def start_poll_publisher(
@@ -128,7 +139,7 @@ def start_recurring_check(
     text_column: str = "text",
     trigger: dict | None = None,
 ):
-    """Run ``check(as_of)`` once per tick of a ``rate-micro-batch`` source.
+    """Run ``check(as_of)`` once per tick of a ``rate-micro-batch`` source, from ``start_ms`` (default: now) on.
 
     Micro-batches of one query never overlap, so a slow run delays the next
     tick instead of running beside it.  Each run stores its result row (with
@@ -142,9 +153,8 @@ def start_recurring_check(
     reader = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option(
         "advanceMillisPerBatch", interval_ms
     )
-    if start_ms is not None:
-        reader = reader.option("startTimestamp", int(start_ms))
-    ticks = reader.load()
+    # A restarted query goes on from the tick in its checkpoint, whatever start is given.
+    ticks = reader.option("startTimestamp", int(time.time() * 1000 if start_ms is None else start_ms)).load()
 
     def run(batch: DataFrame, batch_id: int) -> None:
         first = batch.agg(F.min(F.unix_seconds("timestamp"))).first()[0]

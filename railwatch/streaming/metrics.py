@@ -35,7 +35,7 @@ from railwatch.operators.headways import (
     METRIC_OUTPUT,
     ORDER_COLUMNS,
     SERIES_KEYS,
-    rolling_headways_single_window,
+    rolling_headways,
 )
 from railwatch.sources.sinks import write_batch
 
@@ -54,12 +54,13 @@ def batch_metrics(
 
     With ``dedup`` the batch's repeated listings of one departure are first
     collapsed to the earliest, so re-polls within the batch give no zero gaps.
+    The first batch can be the whole history, so series are split over tasks.
     """
     if dedup:
         batch = dedup_departures(batch)
     cols = ["station_uri", "route_uri", "dep_ts", "snapshot_ts", "snapshot_dt", "stop_uri", "shape"]
     order = ORDER_COLUMNS + ("snapshot_dt",)
-    out = rolling_headways_single_window(batch.select(*cols), SERIES_KEYS, order, frame, threshold)
+    out = rolling_headways(batch.select(*cols), SERIES_KEYS, order, frame, threshold)
     return out.select(*METRIC_OUTPUT)
 
 

@@ -18,6 +18,7 @@ from railwatch.sources.sinks import write_batch
 
 WINDOW_SECONDS = 900
 KEY = ["station_uri", "route_uri", "window_start"]
+STORED = "station_uri string, route_uri string, window_start bigint, rows bigint, departures bigint, batch_id bigint"
 
 
 def windowed_volume(departures: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
@@ -48,7 +49,7 @@ def start_volume_stream(departures_stream: DataFrame, out: str, checkpoint: str,
 
 def current_volume(spark: SparkSession, out: str) -> DataFrame:
     """The latest stored value of every window key."""
-    updates = spark.read.parquet(out)
+    updates = spark.read.schema(STORED).parquet(out)
     latest = F.max_by(F.struct("rows", "departures"), F.col("batch_id"))
     agg = updates.groupBy(*KEY).agg(latest.alias("_v"))
     return agg.select(*KEY, F.col("_v.rows").alias("rows"), F.col("_v.departures").alias("departures"))
