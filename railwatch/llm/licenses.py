@@ -1,7 +1,8 @@
 """Find licence notices by an exact set-similarity join against templates.
 
-A text is cut into blocks of at most BLOCK_WORDS consecutive words of a line
-that overlap by half, so a notice of up to half that length lies whole in one.
+A text is cut into blocks of at most BLOCK_WORDS consecutive words that overlap
+by half, so a notice of up to half that length lies whole in one, also where it
+is wrapped over several lines.
 A template is found where a block holds at least THRESHOLD of its distinct
 words. Template words are ordered by how often they occur in all documents,
 rarest first. A block that reaches the threshold must hold one of the first
@@ -98,21 +99,17 @@ def _phrase_places(text: Column) -> Column:
     return F.when(text.rlike(loose), F.get(F.transform(F.array(_words(text)), found), F.lit(0)))
 
 
-def _blocks(lines: Column) -> Column:
-    """Overlapping runs of words of each line."""
+def _blocks(text: Column) -> Column:
+    """Overlapping runs of words of ``text``, each with what stands between them."""
+    halves = F.regexp_extract_all(text, F.lit(f"(?:{WORD}+(?:{NOT_WORD}+)?+){{1,{BLOCK_WORDS // 2}}}+"), F.lit(0))
 
-    def cut(line: Column) -> Column:
-        return F.flatten(
-            F.transform(
-                F.array(_words(line)),
-                lambda w: F.transform(
-                    F.sequence(F.lit(1), F.greatest(F.size(w), F.lit(1)), F.lit(BLOCK_WORDS // 2)),
-                    lambda at: F.slice(w, at, BLOCK_WORDS),
-                ),
-            )
+    def joined(half: Column) -> Column:
+        last = F.greatest(F.size(half) - 2, F.lit(0))
+        return F.transform(
+            F.sequence(F.lit(0), last), lambda i: F.concat(F.get(half, i), F.coalesce(F.get(half, i + 1), F.lit("")))
         )
 
-    return F.flatten(F.transform(lines, cut))
+    return F.flatten(F.transform(F.array(halves), joined))
 
 
 def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, threshold: float = THRESHOLD) -> DataFrame:
@@ -126,16 +123,17 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, thresh
     order = word_order(docs, templates)
     prefixes = _template_prefixes(docs.sparkSession, order, templates, threshold)
     any_prefix = "|".join(sorted({r["word"] for r in prefixes.select("word").collect()}))
-    lines = F.filter(F.split("_text", "\n"), lambda x: x.rlike(rf"(?<![0-9a-z])(?:{any_prefix})(?![0-9a-z])"))
+    may_match = rf"(?<![0-9a-z])(?:{any_prefix})(?![0-9a-z])"
+    blocks = F.when(F.col("_text").rlike(may_match), F.filter(_blocks(F.col("_text")), lambda x: x.rlike(may_match)))
     texts = docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", _lowered(F.col("text")).alias("_text"))
     found = texts.select(
         "row_id",
         "doc_id",
         F.regexp_count("_text", F.lit(WORD)).cast("long").alias("n_words"),
         _phrase_places(F.col("_text")).alias("places"),
-        lines.alias("_lines"),
+        blocks.alias("_blocks"),
     )
-    blocks = found.withColumn("_block", F.explode_outer(_blocks(F.col("_lines")))).drop("_lines")
+    blocks = found.withColumn("_block", F.explode_outer("_blocks")).withColumn("_block", _words(F.col("_block"))).drop("_blocks")
     # The order's own array keeps the shared words rarest first.
     common = blocks.withColumn("_common", F.array_intersect(F.array(*map(F.lit, order)), "_block")).drop("_block")
     pairs = common.select("*", F.posexplode_outer("_common").alias("_at", "word")).join(prefixes, "word", "left")

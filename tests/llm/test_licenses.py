@@ -47,6 +47,15 @@ def test_notice_at_every_place_of_a_long_line(documents):
     assert all("gpl-3.0" in r["notices"] for r in licenses.find_licenses(documents(*rows)).collect())
 
 
+def test_notice_wrapped_over_lines(documents):
+    bsd = "Redistribution and use in source and binary forms, with or without\n{}modification, are permitted provided that"
+    narrow = "\n".join("this work is licensed under the gnu general public license version 3".split())
+    rows = [(1, bsd.format("")), (2, "# " + bsd.format("# ")), (3, "filler\n" * 50 + narrow + "\nend" * 70)]
+    found = {r["doc_id"]: r for r in licenses.find_licenses(documents(*rows)).collect()}
+    assert found[1]["notices"] == found[2]["notices"] == ["bsd"] and found[1]["containment"] == 1
+    assert "gpl-3.0" in found[3]["notices"]
+
+
 def test_empty_table_and_clashing_columns(documents):
     docs = documents((1, "cc by"))
     assert licenses.find_licenses(docs.limit(0)).count() == 0
