@@ -53,11 +53,24 @@ def encoder(definition: str):
     return tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=1)
+def _steady_encoder(definition: str):
+    """Slower encoder of the same ``definition`` that takes blank runs of any length."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(definition)
+
+
 def _encoded(texts: Iterable[str | None], definition: str) -> Iterator[np.ndarray]:
     """Token ids of each text and the end id."""
     encode = encoder(definition).encode_to_numpy
     for text in texts:
-        yield np.append(encode(text or "", allowed_special="all"), END_ID).astype("<u4")
+        try:
+            ids = encode(text or "", allowed_special="all")
+        except ValueError:
+            # The fast encoder's pattern search runs out of stack on about a million blanks in a row.
+            ids = _steady_encoder(definition).encode(text, add_special_tokens=False).ids
+        yield np.append(ids, END_ID).astype("<u4")
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = LENGTH) -> DataFrame:

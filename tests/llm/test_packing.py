@@ -43,6 +43,11 @@ def test_encoder_gives_the_ids_of_the_tokenizer_file():
         assert encode(text, allowed_special="all").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
+def test_blank_runs_of_over_a_million_characters(documents):
+    docs = [(1, "a" + "\n" * 1_200_000 + "b"), (2, " " * 1_500_000 + "b"), (3, "short")]
+    check(packing.pack_documents(documents(*docs), FILE).toPandas(), docs, packing.LENGTH)
+
+
 def test_pieces_and_places(documents):
     rng = random.Random(1)
     docs = [(i, " ".join(rng.choice(["alpha", "été", "x1", "\n"]) for _ in range(rng.randrange(0, 150)))) for i in range(400)]
