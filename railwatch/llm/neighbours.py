@@ -5,7 +5,9 @@ near me. It starts from groups of vectors that fall on the same side of a few
 random hyperplanes. In every round a join hands each vector the neighbours of
 its neighbours, and it keeps the nearest. Vectors are dealt into shards of
 bounded size with a graph each, so one task can hold a shard; a query walks the
-graph of every shard and the best finds are merged.
+graph of every shard and the best finds are merged. Separate clusters have no
+links between them, so a walk starts from the nearest of many entries, and every
+connected part of the graph has some.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ TREES, LEAF = 4, 256
 #: Finds that a search keeps open; it ends when all of them have been followed.
 BEAM = 160
 _STEP = 16
+#: One in so many nodes of each connected part is an entry; a walk starts from the nearest STARTS of them.
+ENTRY_EVERY, STARTS = 16, 32
 _GRAPH = "shard int, node int, links array<int>"
 
 
@@ -117,6 +121,20 @@ def build_index(vectors: DataFrame, copies: int = NEAREST + 1, shard_rows: int =
     return nodes.join(graph, ["shard", "node"])
 
 
+def entry_nodes(starts: np.ndarray, links: np.ndarray) -> np.ndarray:
+    """Nodes to start from: one in ENTRY_EVERY of each connected part of the graph, and at least one."""
+    node = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+    part, before = np.arange(len(starts) - 1), None
+    while before is None or (part != before).any():
+        before = part.copy()
+        np.minimum.at(part, node, before[links])
+        np.minimum.at(part, links, before[node])
+        part = part[part]
+    order = np.argsort(part, kind="stable")
+    place = np.arange(len(order)) - np.searchsorted(part[order], part[order])
+    return order[place % ENTRY_EVERY == 0]
+
+
 def walk(query: np.ndarray, vectors: np.ndarray, starts: np.ndarray, links: np.ndarray, entries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
     """Nodes found near ``query``, nearest first, and their squared distances.
 
@@ -159,10 +177,13 @@ def search(index: DataFrame, queries: DataFrame, k: int = NEAREST, beam: int = B
         shard = shard.sort_by("node")
         vectors, ids, lists = matrix(shard["vector"]), shard["vec_id"].to_numpy(), shard["links"].combine_chunks()
         starts, links = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())]), lists.flatten().to_numpy()
-        entries = np.unique(np.linspace(0, len(ids) - 1, 32).astype(np.int64))
+        entries = entry_nodes(starts, links)
+        points = vectors[entries]
+        lengths = (points**2).sum(axis=1)
         rows = []
         for query_id, code, query in zip(queries["vec_id"].to_numpy(), queries["query_hash"].to_numpy(), matrix(queries["vector"])):
-            nodes, distances = walk(query, vectors, starts, links, entries, beam)
+            near = np.argsort(lengths - 2 * (points @ query), kind="stable")[:STARTS]
+            nodes, distances = walk(query, vectors, starts, links, entries[near], beam)
             other = ids[nodes] != query_id
             found, far = ids[nodes[other]], np.sqrt(distances[other])
             best = np.lexsort((found, far))[:k]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from railwatch.llm import neighbours
 from railwatch.llm.vectors import usable_vectors
@@ -34,6 +35,20 @@ def test_recall_and_exact_distances_with_copies(spark):
     assert found[found["query_id"] == 9001]["vec_id"].tolist() == [9002]
 
 
+@pytest.mark.parametrize("clusters", [100, 180])
+def test_recall_on_many_separate_clusters(spark, clusters):
+    rng = np.random.default_rng(clusters)
+    points = rng.normal(size=(clusters, 32))[np.arange(8000) % clusters] * 10 + rng.normal(size=(8000, 32))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(points)], "vec_id long, vector array<double>")
+    found = neighbours.search(neighbours.build_index(vectors), vectors.where("vec_id % 37 = 0")).toPandas()
+    hits = []
+    for query, own in found.groupby("query_id"):
+        distance = ((points - points[query]) ** 2).sum(axis=1)
+        distance[query] = np.inf
+        hits.append(len(set(np.argsort(distance)[:10]) & set(own["vec_id"])) / 10)
+    assert len(hits) == 217 and np.mean(hits) >= 0.9
+
+
 def test_empty_table(spark):
     empty = usable_vectors(spark.createDataFrame([], SCHEMA), zero=False)
     assert neighbours.search(neighbours.build_index(empty), empty).count() == 0
