@@ -9,6 +9,7 @@ place of all, and each run hears which of its places are not it.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +28,8 @@ BLOCK_BYTES = 32 << 20
 #: Bytes of text in a run, unless a single document is longer.
 RUN_BYTES = 16 << 20
 _LAST = (1 << 63) - 1
+#: Only these bytes part words; str.split() would also cut at other blanks.
+_WORD = re.compile(rb"[^\x09-\x0D ]+")
 
 
 def _runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -143,14 +146,30 @@ def repeated_spans(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     return stored(late, "late").groupBy("run").applyInArrow(spans, "id long, code long, begins array<long>, ends array<long>")
 
 
+def _without(text: bytes, begins: list[int], ends: list[int]) -> bytes:
+    """``text`` without the words of some spans; of the blanks around a span, those with more line breaks stay."""
+    words = [m.span() for m in _WORD.finditer(text)]
+    kept, at = [], 0
+    for begin, end in zip(begins, ends):
+        left = words[begin - 1][1] if begin else 0
+        right = words[end][0] if end < len(words) else len(text)
+        before, after = text[left : words[begin][0]], text[words[end - 1][1] : right]
+        kept.append(text[at:left])
+        if begin:
+            kept.append(max(after, before, key=lambda blanks: blanks.count(b"\n")) if end < len(words) else after)
+        at = right
+    return b"".join([*kept, text[at:]])
+
+
 def remove_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     """``docs`` (doc_id, a whole number, text and any others) without passages that start earlier.
 
     A word goes if a window of ``size`` words covers it whose words also start
     in a document of smaller doc_id, or earlier in the same one; a null doc_id
-    comes last. ``text`` becomes the words kept, joined by one space; ``n_words``
-    and ``n_removed`` are added. Repeated rows are the same document and get the
-    same result. A null text has no words and becomes empty.
+    comes last. The rest of ``text`` stays as it is, with its line breaks and
+    indentation; ``n_words`` and ``n_removed`` are added. Repeated rows are the
+    same document and get the same result. A null text has no words and becomes
+    empty.
     """
     docs = docs.drop("n_words", "n_removed")
     keyed = docs.withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)), "_code": F.xxhash64("text")})
@@ -166,16 +185,11 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
                 texts, words, removed = [], [], []
                 begins, ends = batch["_begins"].to_pylist(), batch["_ends"].to_pylist()
                 for text, begin, end in zip(batch["text"], begins, ends):
-                    # Only these bytes part words; str.split() would also cut at other blanks.
-                    own = (text.as_py() or "").encode().split()
-                    kept = own
-                    if begin:
-                        bounds = zip([0, *end], [*begin, len(own)])
-                        kept = [w for a, b in bounds for w in own[a:b]]
-                    texts.append(b" ".join(kept).decode())
-                    words.append(len(own))
-                    removed.append(len(own) - len(kept))
-                columns = {name: batch[name] for name in names} | {"text": pa.array(texts, pa.string())}
+                    own = (text.as_py() or "").encode()
+                    texts.append(_without(own, begin, end) if begin else own)
+                    words.append(len(own.split()))
+                    removed.append(sum(end) - sum(begin) if begin else 0)
+                columns = {name: batch[name] for name in names} | {"text": pa.array(texts, pa.binary()).cast(pa.string())}
                 columns |= {"n_words": pa.array(words, pa.int64()), "n_removed": pa.array(removed, pa.int64())}
                 yield pa.RecordBatch.from_pydict(columns)
 
@@ -184,6 +198,7 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
 
 
 def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """Remove repeated passages from all documents of ``folder``; counts and a digest of what is kept."""
+    """Remove repeated passages from all documents of ``folder``; counts and a digest of the words kept, joined by one space."""
     kept = remove_repeats(read(spark, folder, "documents").select("doc_id", "text"))
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    words = F.trim(F.regexp_replace("text", r"[\x09-\x0D ]+", " "))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
