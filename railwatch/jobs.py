@@ -608,28 +608,34 @@ def poll_to_topic_stream(spark: SparkSession, base: str, work: str | None = None
 
 
 def recurring_freshness_stream(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
-    """The 3-minute freshness check as a timer-driven stream; returns the results of the runs so far."""
+    """The 3-minute freshness check as a timer-driven stream; returns the results.
+
+    Answers every tick of the departures table's time span, each over the tables at its time.
+    """
     use_utc(spark)
     work = _work(spark, "freshness-timer", work)
     (dep,) = _tables(spark, base, "departures")
-    start = departures_now(dep) or 0
+    start, end = _tick_span(dep, None, None, 180)
     q = stream_jobs.start_recurring_check(
         spark, stream_jobs.freshness_check_at(spark, base), "freshness", f"{work}/results", f"{work}/outbox",
-        f"{work}/checkpoint", "3 minutes", start_ms=start * 1000, trigger=_ONCE,
+        f"{work}/checkpoint", "3 minutes", start_ms=start * 1000, trigger=_ONCE, due=lambda: end,
     )
     stream_jobs.run_until_idle([q])
     return spark.read.parquet(f"{work}/results")
 
 
 def recurring_gap_stream(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
-    """The 5-minute gap check as a timer-driven stream; returns the results of the runs so far."""
+    """The 5-minute gap check as a timer-driven stream; returns the results.
+
+    Answers every tick of the departures table's time span, each over the tables at its time.
+    """
     use_utc(spark)
     work = _work(spark, "gap-timer", work)
     (dep,) = _tables(spark, base, "departures")
-    start = departures_now(dep) or 0
+    start, end = _tick_span(dep, None, None, 300)
     q = stream_jobs.start_recurring_check(
         spark, stream_jobs.gap_check_at(spark, base), "gap", f"{work}/results", f"{work}/outbox",
-        f"{work}/checkpoint", "5 minutes", start_ms=start * 1000, text_column="digest", trigger=_ONCE,
+        f"{work}/checkpoint", "5 minutes", start_ms=start * 1000, text_column="digest", trigger=_ONCE, due=lambda: end,
     )
     stream_jobs.run_until_idle([q])
     return spark.read.parquet(f"{work}/results")

@@ -10,13 +10,15 @@ from __future__ import annotations
 
 import os
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railwatch.plans.alerts import gap_alert
-from railwatch.plans.monitoring import freshness_alert
+from railwatch.operators.selection import as_list
+from railwatch.plans.alerts import GAP_FACTOR, GAP_MINUTES, GAP_Z, TOP_N_PAIRS, check_gap_parameters
+from railwatch.plans.checks import freshness_at_ticks, gap_check_results, ticks
+from railwatch.plans.monitoring import FRESHNESS_RANGE, check_range
 from railwatch.sources.messages import flatten_messages, raw_archive, wrap_feed_documents
 from railwatch.sources.sinks import outbox_rows, write_batch
 from railwatch.sources.tables import read_table
@@ -129,7 +131,7 @@ def start_poll_publisher(
 
 def start_recurring_check(
     spark: SparkSession,
-    check: Callable[[int], DataFrame],
+    check: Callable[[DataFrame], DataFrame],
     kind: str,
     results: str,
     outbox: str,
@@ -138,34 +140,46 @@ def start_recurring_check(
     start_ms: int | None = None,
     text_column: str = "text",
     trigger: dict | None = None,
+    due: Callable[[], int] = lambda: int(time.time()),
 ):
-    """Run ``check(as_of)`` once per tick of a ``rate-micro-batch`` source, from ``start_ms`` (default: now) on.
-
-    Micro-batches of one query never overlap, so a slow run delays the next
-    tick instead of running beside it.  Each run stores its result row (with
-    ``as_of``) under ``results`` and its message, if any, under ``outbox``, both
-    in the tick's ``batch_id`` partition so that a replayed tick replaces its
+    """Run ``check`` for every tick from ``start_ms`` (default: now) to ``due()``, the epoch second up to which ticks are due.
+
+    A ``rate-micro-batch`` timer wakes the query; each micro-batch answers all
+    ticks that came due since the last one answered, in one call of ``check``
+    with a table of ``tick_ts``.  So none is left out after a slow run or an
+    outage.  Each tick's result row (with ``as_of``) is stored under
+    ``results`` and its message, if any, under ``outbox``, both in the
+    micro-batch's ``batch_id`` partition so that a replayed one replaces its
     own rows; alerts of consecutive ticks are not suppressed.  A stream over
     departures would run no batch when data stops, which is exactly when a
     freshness alert must fire, hence the timer source.
     """
-    interval_ms = _interval_ms(every)
-    reader = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option(
-        "advanceMillisPerBatch", interval_ms
-    )
-    # A restarted query goes on from the tick in its checkpoint, whatever start is given.
-    ticks = reader.option("startTimestamp", int(time.time() * 1000 if start_ms is None else start_ms)).load()
+    step = _interval_ms(every) // 1000
+    # The timer fires at whole multiples of the interval, so ticks lie there too.
+    start = int(time.time()) // step * step if start_ms is None else int(start_ms) // 1000
+    reader = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("advanceMillisPerBatch", 0)
+    # The source's time stands still at the first tick; a restarted query takes it from its checkpoint, whatever start is given.
+    timer = reader.option("startTimestamp", start * 1000).load()
+    answered: int | None = None
 
     def run(batch: DataFrame, batch_id: int) -> None:
+        nonlocal answered
         first = batch.agg(F.min(F.unix_seconds("timestamp"))).first()[0]
         if first is None:
             return
-        res = check(int(first)).withColumn("as_of", F.lit(int(first)).cast("long"))
+        if answered is None and batch_id > 0:
+            stored = spark.read.schema("as_of long, batch_id long").parquet(results)
+            answered = stored.where(F.col("batch_id") < batch_id).agg(F.max("as_of")).first()[0]
+        begin, end = int(first) if answered is None else answered + step, int(due())
+        res = check(ticks(spark, begin, end, step)).persist()
         write_batch(res, results, batch_id)
-        # The outbox entry of a tick is replaced, not duplicated, when the tick is replayed.
-        write_batch(outbox_rows(res, kind, int(first), text=text_column), outbox, batch_id)
+        # The outbox entries of a batch are replaced, not duplicated, when it is replayed.
+        write_batch(outbox_rows(res, kind, F.col("as_of"), text=text_column), outbox, batch_id)
+        res.unpersist()
+        if end >= begin:
+            answered = begin + (end - begin) // step * step
 
-    writer = ticks.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    writer = timer.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"processingTime": every}))
     return writer.start()
 
@@ -176,19 +190,51 @@ def _interval_ms(every: str) -> int:
     return int(float(amount) * scale)
 
 
-def freshness_check_at(spark: SparkSession, base: str, minutes_threshold: int = 15) -> Callable[[int], DataFrame]:
-    """The freshness check over the departures stored under ``base``, as a function of ``as_of``."""
-    def check(as_of: int) -> DataFrame:
-        return freshness_alert(read_table(spark, base, "departures"), as_of, minutes_threshold)
+def freshness_check_at(spark: SparkSession, base: str, minutes_threshold: int = 15) -> Callable[[DataFrame], DataFrame]:
+    """The freshness check over the departures stored under ``base``, as a function of a table of ``tick_ts``."""
+    check_range("minutes_threshold", minutes_threshold, *FRESHNESS_RANGE)
+
+    def check(tick_times: DataFrame) -> DataFrame:
+        res = freshness_at_ticks(read_table(spark, base, "departures"), tick_times, minutes_threshold)
+        return res.select("status", "ok", "lag_min", "text", "as_of")
 
     return check
 
 
-def gap_check_at(spark: SparkSession, base: str, **params) -> Callable[[int], DataFrame]:
-    """The gap check over the tables stored under ``base``, as a function of ``as_of``."""
-    def check(as_of: int) -> DataFrame:
-        dep = read_table(spark, base, "departures")
-        met = read_table(spark, base, "headway_metrics")
-        return gap_alert(dep, met, as_of, **params)
+def gap_check_at(
+    spark: SparkSession,
+    base: str,
+    minutes: int = GAP_MINUTES,
+    z: float = GAP_Z,
+    factor: float = GAP_FACTOR,
+    top_n_pairs: int = TOP_N_PAIRS,
+    station: str | Iterable[str] | None = None,
+    route: str | Iterable[str] | None = None,
+    exact_pairs: bool = False,
+) -> Callable[[DataFrame], DataFrame]:
+    """The gap check over the tables stored under ``base``, as a function of a table of ``tick_ts``."""
+    check_gap_parameters(minutes, z, factor, top_n_pairs)
+
+    def names(values: str | Iterable[str] | None) -> Column:
+        return F.array(*map(F.lit, as_list(values))).cast("array<string>")
+
+    stations, routes = names(station), names(route)
+
+    def check(tick_times: DataFrame) -> DataFrame:
+        requests = tick_times.select(
+            F.col("tick_ts").alias("check_id"),
+            F.timestamp_seconds("tick_ts").alias("requested_at"),
+            F.col("tick_ts").alias("as_of"),
+            F.lit(int(minutes)).alias("minutes"),
+            F.lit(float(z)).alias("z"),
+            F.lit(float(factor)).alias("factor"),
+            F.lit(int(top_n_pairs)).alias("top_n_pairs"),
+            stations.alias("stations"),
+            routes.alias("routes"),
+            F.lit(True).alias("valid"),
+        )
+        dep, met = read_table(spark, base, "departures"), read_table(spark, base, "headway_metrics")
+        res = gap_check_results(dep, met, requests, exact_pairs=exact_pairs)
+        return res.select("ok", "alerts", "digest", F.col("check_id").alias("as_of"))
 
     return check

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from railwatch import jobs
 from railwatch.operators import headways
 from railwatch.operators.dedup import dedup_departures
+from railwatch.plans.alerts import gap_alert
+from railwatch.plans.monitoring import freshness_alert
 from railwatch.sources.tables import read_table
 from railwatch.streaming import jobs as stream_jobs
 from railwatch.streaming import metrics as stream_metrics
@@ -210,9 +212,38 @@ def test_poll_publisher_resumes_without_duplicates(spark, sf001, tmp_path):
 
 def test_recurring_freshness_matches_single_check(spark, sf001, tmp_path):
     res = jobs.recurring_freshness_stream(spark, sf001, work=str(tmp_path / "w")).collect()
-    assert len(res) == 1
-    direct = jobs.freshness_alert(spark, sf001, as_of=res[0].as_of).collect()[0]
-    assert (res[0].status, res[0].ok, res[0].lag_min) == (direct.status, direct.ok, direct.lag_min)
+    dep = read_table(spark, sf001, "departures")
+    lo, hi = dep.agg(F.min(F.unix_seconds("ts")), F.max(F.unix_seconds("ts"))).first()
+    res = sorted(res, key=lambda r: r.as_of)
+    assert [r.as_of for r in res] == list(range(lo // 180 * 180, hi + 1, 180))
+    for r in (res[0], res[len(res) // 2], res[-1]):
+        direct = freshness_alert(dep.where(F.unix_micros("ts") <= r.as_of * 1_000_000), r.as_of).collect()[0]
+        assert (r.status, r.ok, r.lag_min, r.text) == (direct.status, direct.ok, direct.lag_min, direct.text)
+
+
+def test_recurring_gap_check_answers_every_tick(spark, tiny, tmp_path):
+    res = sorted(jobs.recurring_gap_stream(spark, tiny, work=str(tmp_path / "w")).collect(), key=lambda r: r.as_of)
+    dep, met = read_table(spark, tiny, "departures"), read_table(spark, tiny, "headway_metrics")
+    lo, hi = dep.agg(F.min(F.unix_seconds("ts")), F.max(F.unix_seconds("ts"))).first()
+    assert [r.as_of for r in res] == list(range(lo // 300 * 300, hi + 1, 300))
+    hits = [r for r in res if r.alerts]
+    for r in (res[0], hits[0], hits[-1]):
+        seen = dep.where(F.unix_micros("ts") <= r.as_of * 1_000_000), met.where(F.col("snapshot_ts") <= r.as_of)
+        direct = gap_alert(*seen, r.as_of).collect()[0]
+        assert (r.ok, r.alerts, r.digest) == (direct.ok, direct.alerts, direct.digest)
+    assert spark.read.parquet(str(tmp_path / "w" / "outbox")).count() == len(hits)
+
+
+def test_recurring_check_catches_up_after_a_stop(spark, tiny, tmp_path):
+    start = jobs.departures_now(read_table(spark, tiny, "departures"))
+    for due in (start + 400, start + 400, start + 2000):
+        q = stream_jobs.start_recurring_check(
+            spark, stream_jobs.freshness_check_at(spark, tiny), "freshness", f"{tmp_path}/r", f"{tmp_path}/o",
+            f"{tmp_path}/c", "3 minutes", start_ms=start * 1000, trigger=ONCE, due=lambda: due,
+        )
+        stream_jobs.run_until_idle([q])
+    found = sorted(r.as_of for r in spark.read.parquet(f"{tmp_path}/r").collect())
+    assert found == list(range(start, start + 2001, 180))
 
 
 def test_recurring_freshness_writes_one_outbox_row_per_stale_tick(spark, tmp_path):
