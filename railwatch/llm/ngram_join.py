@@ -1,8 +1,8 @@
 """Join near-duplicate documents by the Jaccard similarity of their word n-grams.
 
 The product of the document by n-gram incidence matrix with its transpose holds
-the overlap of every pair of documents. It is computed by blocks of n-grams,
-and only where a pair can reach the threshold:
+the overlap of every pair of documents. The product itself is never built; only
+pairs that can reach the threshold are compared, by their whole sets:
 
 1. Documents with equal sets count once. Each block of n-grams counts, per
    document, those that another set holds too. A document with too few of them
