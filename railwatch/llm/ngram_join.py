@@ -271,20 +271,25 @@ def _connected(sets: DataFrame) -> DataFrame:
     """``code`` and ``component`` of all ``sets`` (code, ngrams)."""
     labels = _grouped(sets)
     lists = stored(_prefixes(sets), "lists")
-    for turn in ("likeliest", "all"):
+    columns = ["code", "component", "size", "shared", "place"]
+    for turn in ("one", "all"):
         labelled = lists.join(labels, "code")
-        groups = labelled.groupBy("ngram", "component").count().groupBy("ngram").agg(
-            F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("groups")
+        drawn = F.min_by(F.struct(*columns), F.xxhash64("ngram", "code")).alias("member")
+        groups = labelled.groupBy("ngram", "component").agg(F.count("*").alias("sets"), drawn).groupBy("ngram").agg(
+            F.max_by("member", F.struct("sets", "component")).alias("largest"), F.count("*").alias("groups")
         )
         # Only lists whose sets are not all in one group need more work, and there the sets outside the largest one.
         open_lists = stored(labelled.join(groups.where("groups > 1").drop("groups"), "ngram"), "open-lists")
-        columns = ["code", "component", "size", "shared", "place"]
-        other = open_lists.select("ngram", *(F.col(c).alias(f"_{c}") for c in columns))
-        pairs = open_lists.where("component <> largest").join(other, "ngram").where((F.col("component") != F.col("_component")) & _may_link("_"))
-        if turn == "all":
-            pairs = pairs.where((F.col("_component") == F.col("largest")) | (F.col("code") < F.col("_code")))
+        outside = open_lists.where("component <> largest.component")
+        apart = (F.col("component") != F.col("_component")) & _may_link("_")
+        if turn == "one":
+            # Each list offers one set of its largest group, so a large group costs no more than its lists.
+            pairs = outside.select(*columns, *(F.col(f"largest.{c}").alias(f"_{c}") for c in columns)).where(apart)
+        else:
+            other = open_lists.select("ngram", *(F.col(c).alias(f"_{c}") for c in columns))
+            pairs = outside.join(other, "ngram").where(apart & ((F.col("_component") == F.col("largest.component")) | (F.col("code") < F.col("_code"))))
         pairs = pairs.groupBy(F.col("code").alias("a"), F.col("_code").alias("b"), F.col("component").alias("of_a"), F.col("_component").alias("of_b")).count()
-        if turn == "likeliest":
+        if turn == "one":
             best = F.slice(F.sort_array(F.collect_list(F.struct("count", "b", "of_b")), asc=False), 1, _PARTNERS)
             pairs = pairs.groupBy("a", "of_a").agg(best.alias("_best")).select("a", "of_a", F.explode("_best").alias("_best")).select("a", "of_a", "_best.b", "_best.of_b")
         found = stored(_linked(pairs.select("a", "b", "of_a", "of_b"), sets).select(F.col("of_a").alias("a"), F.col("of_b").alias("b")).distinct(), "found")
