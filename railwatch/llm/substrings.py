@@ -54,8 +54,11 @@ def _run_windows(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np
 
 
 def _places(docs: DataFrame, blocks: int, size: int) -> DataFrame:
-    """For every run and block, the earliest place of each window; once per run also its documents and repeats."""
-    schema = pa.schema([("run", pa.int64()), ("block", pa.int32()), *((n, pa.binary()) for n in ("hashes", "at", "ids", "first", "codes", "repeats"))])
+    """For every run and block, the earliest place of each window, with the documents that these lie in.
+
+    The row of block 0 also describes all documents of the run and its repeats.
+    """
+    schema = pa.schema([("run", pa.int64()), ("block", pa.int32()), *((n, pa.binary()) for n in ("hashes", "at", "ids", "first", "about", "repeats"))])
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -74,12 +77,15 @@ def _places(docs: DataFrame, blocks: int, size: int) -> DataFrame:
                 text = np.searchsorted(first, at, "right") - 1
                 earliest = np.repeat(opens, np.diff(np.append(opens, len(hashes))))
                 late = (ids[text] != ids[text[earliest]]) | (at - first[text] != (at - first[text])[earliest])
-                repeats, hashes, at = np.sort(at[late]), hashes[~late], at[~late]
+                repeats, hashes, at, text = np.sort(at[late]), hashes[~late], at[~late], text[~late]
                 block = (hashes >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)
                 bounds = np.searchsorted(block, np.arange(blocks + 1, dtype=np.uint64))
                 for b, (i, j) in enumerate(zip(bounds, bounds[1:])):
-                    about = [to_planes(codes), to_planes(repeats.astype(np.uint32))] if b == 0 else [None, None]
-                    row = [number, b, to_planes(hashes[i:j]), at[i:j].astype(np.uint32).tobytes(), to_planes(ids), to_planes(first.astype(np.uint32)), *about]
+                    if i == j and b:
+                        continue
+                    used = np.unique(text[i:j])
+                    about = [np.stack([ids, codes, first[:-1]]).tobytes(), to_planes(repeats.astype(np.uint32))] if b == 0 else [None, None]
+                    row = [number, b, to_planes(hashes[i:j]), at[i:j].astype(np.uint32).tobytes(), to_planes(ids[used]), to_planes(first[used].astype(np.uint32)), *about]
                     yield pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(row, schema)], schema=schema)
                 number += 1
 
@@ -108,12 +114,7 @@ def _late_places(block: pa.Table) -> pa.Table:
     earliest = np.repeat(opens, np.diff(np.append(opens, len(hashes))))
     late = (ids != ids[earliest]) | (starts != starts[earliest])
     found = [np.sort(places[late & (runs == k)]).tobytes() for k in range(len(block))]
-    return pa.table({"run": block["run"], "late": pa.array(found, pa.binary()), "ids": _only_first(block, "ids"), "first": _only_first(block, "first"), "codes": block["codes"], "repeats": block["repeats"]})
-
-
-def _only_first(block: pa.Table, name: str) -> pa.Array:
-    """Column ``name`` where the row describes its run, else null."""
-    return pa.array([x if c is not None else None for x, c in zip(block[name].to_pylist(), block["codes"].to_pylist())], pa.binary())
+    return pa.table({"run": block["run"], "late": pa.array(found, pa.binary()), "about": block["about"], "repeats": block["repeats"]})
 
 
 def repeated_spans(docs: DataFrame, size: int = WINDOW) -> DataFrame:
@@ -124,13 +125,13 @@ def repeated_spans(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(BLOCKS, -(-total // BLOCK_BYTES))
     late = _places(docs, blocks, size).repartition(blocks, "block").groupBy("block").applyInArrow(
-        _late_places, "run long, late binary, ids binary, first binary, codes binary, repeats binary"
+        _late_places, "run long, late binary, about binary, repeats binary"
     )
 
     def spans(run: pa.Table) -> pa.Table:
-        about = next(r for r in run.to_pylist() if r["codes"] is not None)
-        ids, codes, first = from_planes(about["ids"], np.int64), from_planes(about["codes"], np.int64), from_planes(about["first"], np.uint32).astype(np.int64)
-        places = np.concatenate([from_planes(about["repeats"], np.uint32), *(np.frombuffer(x.as_py(), np.uint32) for x in run["late"])]).astype(np.int64)
+        about, repeats = next((a.as_py(), r.as_py()) for a, r in zip(run["about"], run["repeats"]) if a.is_valid)
+        ids, codes, first = np.frombuffer(about, np.int64).reshape(3, -1)
+        places = np.concatenate([from_planes(repeats, np.uint32), *(np.frombuffer(x.as_py(), np.uint32) for x in run["late"])]).astype(np.int64)
         places.sort()
         text = np.searchsorted(first, places, "right") - 1
         # A span ends where the next window starts behind it or in another text.
