@@ -20,7 +20,7 @@ from railwatch.operators.gaps import GAP_FACTOR, GAP_Z
 from railwatch.operators import heavy_hitters
 from railwatch.plans import alerts, analytics, baselines, checks, inventory, monitoring, quality
 from railwatch import schemas
-from railwatch.session import scratch_path, use_utc
+from railwatch.session import scratch_path, take_repeated_keys, use_utc
 from railwatch.sources import messages, sinks
 from railwatch.sources.tables import read_table
 from railwatch.streaming import jobs as stream_jobs
@@ -31,6 +31,7 @@ from railwatch.streaming.sources import read_stream_table
 
 def _tables(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
     use_utc(spark)
+    take_repeated_keys(spark)
     return [read_table(spark, base, n) for n in names]
 
 

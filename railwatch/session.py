@@ -13,6 +13,11 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def take_repeated_keys(spark: SparkSession) -> None:
+    """Parse JSON objects that repeat a key, the last value counting, instead of rejecting them."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder that the cluster names in ``spark.checkpoint.dir``.
 
