@@ -88,13 +88,11 @@ def iso_utc(epoch: str | Column) -> Column:
 
 
 def fixed_decimals_text(x: str | Column, scale: int = 1) -> Column:
-    """A double as text with ``scale`` decimals, rounded half up; null stays null.
+    """A double as text with ``scale`` decimals, rounded half up; null stays null, and so do NaN and infinities.
 
-    The value is first fixed to 6 decimals so that binary noise below that
-    does not decide a rounding tie.
+    What is rounded is the number's shortest decimal form, so that 2.65 gives 2.7.
     """
-    d = F.round(_col(x).cast("decimal(24,6)"), scale).cast(f"decimal(24,{scale})")
-    return d.cast("string")
+    return F.round(_col(x).try_cast("decimal(38,18)"), scale).cast(f"decimal(38,{scale})").cast("string")
 
 
 def split_list(text: str | Column) -> Column:

@@ -22,8 +22,8 @@ def minutes(later: str, earlier: str, scale: int) -> str:
 
 
 def decimals_text(x: str, scale: int = 1) -> str:
-    """A double as text with ``scale`` decimals, rounded half up after fixing it to 6 decimals."""
-    return f"CAST(round(CAST({x} AS DECIMAL(24,6)), {scale}) AS DECIMAL(24,{scale}))::VARCHAR"
+    """A double as text with ``scale`` decimals, rounded half up from its shortest decimal form."""
+    return f"CAST(round(TRY_CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,18)), {scale}) AS DECIMAL(38,{scale}))::VARCHAR"
 
 
 def iso_utc(epoch: str) -> str:
@@ -65,8 +65,8 @@ METRICS_NOW = "(SELECT max(snapshot_ts) FROM headway_metrics)"
 def gap_line(typical: str = "nullif(roll_mean, 0)") -> str:
     """The alert line of one hit, as the Spark job writes it."""
     return (
-        "('- ' || coalesce(" + iso_utc("dep_ts") + ", 'null') || ' - ' || coalesce(station_uri, 'null')"
-        " || ' / ' || coalesce(route_uri, 'null') || ': ' || " + decimals_text("headway_mins")
+        "('• `' || coalesce(" + iso_utc("dep_ts") + ", 'None') || '` — ' || coalesce(station_uri, 'None')"
+        " || ' / ' || coalesce(route_uri, 'None') || ': ' || " + decimals_text("headway_mins")
         + " || 'm (typ ' || " + decimals_text(typical) + " || 'm, z=' || coalesce("
         + decimals_text("z") + ", 'nan') || ')')"
     )

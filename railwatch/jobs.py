@@ -505,6 +505,24 @@ def run_gap_checks(
     return res.select("check_id", "status", "ok", "alerts")
 
 
+def alert_outbox(spark: SparkSession, base: str, outbox: str | None = None) -> DataFrame:
+    """Every message that the freshness and gap requests would post, with its ready-to-send payload.
+
+    With ``outbox`` the messages are appended there as well.
+    """
+    posts = checks.alert_posts(*_tables(spark, base, "departures", "headway_metrics", "alert_checks"))
+    if outbox is not None:
+        sinks.append(posts.select("as_of", "kind", "text", "payload"), outbox)
+    return posts.select("check_id", "kind", "text", "payload")
+
+
+def gap_digests(spark: SparkSession, base: str) -> DataFrame:
+    """The message that the recurring gap check posts at each of its ticks with hits."""
+    dep, met = _tables(spark, base, "departures", "headway_metrics")
+    start, end = _tick_span(dep, None, None, 300)
+    return checks.gap_digests_at_ticks(dep, met, start, end).select("tick_ts", "digest")
+
+
 def _tick_span(dep: DataFrame, start: int | None, end: int | None, step: int) -> tuple[int, int]:
     if start is not None and end is not None:
         return int(start), int(end)
@@ -542,7 +560,9 @@ def gap_check_backfill(
     dep, met = _tables(spark, base, "departures", "headway_metrics")
     start, end = _tick_span(dep, start, end, step)
     tick_times = checks.ticks(spark, start, end, step)
-    return checks.gap_check_backfill(dep, met, tick_times, start, step, minutes, z, factor, top_n_pairs)
+    return checks.gap_check_backfill(
+        dep, met, tick_times, start, step, minutes=minutes, z=z, factor=factor, top_n_pairs=top_n_pairs
+    )
 
 
 # --- streaming ------------------------------------------------------------------

@@ -153,19 +153,12 @@ hits AS (
     AND {sql.gap_hit()}
 ),
 latest AS (
-  SELECT {sql.gap_line()} AS line, dep_ts, station_uri, route_uri, headway_mins, z FROM hits
-  ORDER BY dep_ts DESC NULLS LAST, station_uri DESC NULLS LAST, route_uri DESC NULLS LAST,
-           headway_mins DESC NULLS LAST, z DESC NULLS LAST
-  LIMIT 10
+  SELECT {sql.gap_line()} AS line, dep_ts FROM hits ORDER BY dep_ts DESC, line DESC LIMIT 10
 ),
-body AS (
-  SELECT string_agg(line, chr(10) ORDER BY dep_ts NULLS FIRST, station_uri NULLS FIRST, route_uri NULLS FIRST,
-                    headway_mins NULLS FIRST, z NULLS FIRST) AS lines
-  FROM latest
-)
+body AS (SELECT string_agg(line, chr(10) ORDER BY dep_ts, line) AS lines FROM latest)
 SELECT (SELECT count(*) FROM hits) = 0 AS ok, (SELECT count(*) FROM hits) AS alerts,
   CASE WHEN (SELECT count(*) FROM hits) > 0 THEN
-    'Headway anomalies in the last 120m: ' || (SELECT count(*) FROM hits) || ' hits' || chr(10) || (SELECT lines FROM body)
+    '🔔 *Headway anomalies* last 120m — ' || (SELECT count(*) FROM hits) || ' hits' || chr(10) || (SELECT lines FROM body)
   END AS digest
 """
 

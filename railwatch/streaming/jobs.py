@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from railwatch.operators.selection import as_list
 from railwatch.plans.alerts import GAP_FACTOR, GAP_MINUTES, GAP_Z, TOP_N_PAIRS, check_gap_parameters
-from railwatch.plans.checks import freshness_at_ticks, gap_check_results, ticks
+from railwatch.plans.checks import freshness_at_ticks, gap_check_results, gap_digests_at_ticks, ticks
 from railwatch.plans.monitoring import FRESHNESS_RANGE, check_range
 from railwatch.sources.messages import flatten_messages, raw_archive, wrap_feed_documents
 from railwatch.sources.sinks import outbox_rows, write_batch
@@ -219,8 +219,22 @@ def gap_check_at(
         return F.array(*map(F.lit, as_list(values))).cast("array<string>")
 
     stations, routes = names(station), names(route)
+    unrestricted = not (as_list(station) or as_list(route) or exact_pairs)
 
     def check(tick_times: DataFrame) -> DataFrame:
+        dep, met = read_table(spark, base, "departures"), read_table(spark, base, "headway_metrics")
+        if unrestricted:
+            # All ticks in one pass over the tables; texts are written only for ticks with hits.
+            first, last, count = tick_times.agg(F.min("tick_ts"), F.max("tick_ts"), F.count("*")).first()
+            step = (last - first) // (count - 1) if count > 1 else 1
+            found = gap_digests_at_ticks(
+                dep, met, first or 0, -1 if last is None else last, step,
+                minutes=minutes, z=z, factor=factor, top_n_pairs=top_n_pairs,
+            )
+            alerts = F.coalesce("alerts", F.lit(0)).cast("long")
+            return tick_times.join(found, "tick_ts", "left").select(
+                (alerts == 0).alias("ok"), alerts.alias("alerts"), "digest", F.col("tick_ts").alias("as_of")
+            )
         requests = tick_times.select(
             F.col("tick_ts").alias("check_id"),
             F.timestamp_seconds("tick_ts").alias("requested_at"),
@@ -233,7 +247,6 @@ def gap_check_at(
             routes.alias("routes"),
             F.lit(True).alias("valid"),
         )
-        dep, met = read_table(spark, base, "departures"), read_table(spark, base, "headway_metrics")
         res = gap_check_results(dep, met, requests, exact_pairs=exact_pairs)
         return res.select("ok", "alerts", "digest", F.col("check_id").alias("as_of"))
 

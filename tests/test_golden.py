@@ -198,7 +198,7 @@ def test_digest_keeps_the_latest_ten_oldest_first(spark):
     assert (r.ok, r.alerts) == (False, 12)
     lines = r.digest.split("\n")
     assert len(lines) == 11 and "12 hits" in lines[0]
-    assert lines[1].startswith("- 2024-01-01T12:02:00+00:00") and lines[-1].startswith("- 2024-01-01T12:11:00+00:00")
+    assert lines[1].startswith("• `2024-01-01T12:02:00+00:00`") and lines[-1].startswith("• `2024-01-01T12:11:00+00:00`")
     none = gap_alert(deps, met.where("false"), T0 + 3600).first()
     assert (none.ok, none.alerts, none.digest) == (True, 0, None)
 
