@@ -42,8 +42,8 @@ _MARK = np.uint16(65535)
 _SETS, _SET_BYTES, _STRIP = 256, 4 << 20, 2048
 #: Parts into which sets of one key are dealt at each turn; at first a common key must not meet in one task.
 _SALTS = (64, 1, 1)
-#: Sets of other groups that a set is compared with, likeliest first, before all that are left.
-_PARTNERS = 8
+#: Turns in which a set is compared with a few drawn from other groups, likeliest first, before all that are left.
+_DRAWS, _PARTNERS = 1, 8
 
 
 def ngram_sets(column: pa.Array, size: int = WORDS) -> Iterator[np.ndarray]:
@@ -272,9 +272,9 @@ def _connected(sets: DataFrame) -> DataFrame:
     labels = _grouped(sets)
     lists = stored(_prefixes(sets), "lists")
     columns = ["code", "component", "size", "shared", "place"]
-    for turn in ("one", "all"):
+    for turn in range(_DRAWS + 1):
         labelled = lists.join(labels, "code")
-        drawn = F.min_by(F.struct(*columns), F.xxhash64("ngram", "code")).alias("member")
+        drawn = F.min_by(F.struct(*columns), F.xxhash64("ngram", "code", F.lit(turn))).alias("member")
         groups = labelled.groupBy("ngram", "component").agg(F.count("*").alias("sets"), drawn).groupBy("ngram").agg(
             F.max_by("member", F.struct("sets", "component")).alias("largest"), F.count("*").alias("groups")
         )
@@ -282,14 +282,18 @@ def _connected(sets: DataFrame) -> DataFrame:
         open_lists = stored(labelled.join(groups.where("groups > 1").drop("groups"), "ngram"), "open-lists")
         outside = open_lists.where("component <> largest.component")
         apart = (F.col("component") != F.col("_component")) & _may_link("_")
-        if turn == "one":
+        if turn < _DRAWS:
             # Each list offers one set of its largest group, so a large group costs no more than its lists.
             pairs = outside.select(*columns, *(F.col(f"largest.{c}").alias(f"_{c}") for c in columns)).where(apart)
         else:
-            other = open_lists.select("ngram", *(F.col(c).alias(f"_{c}") for c in columns))
-            pairs = outside.join(other, "ngram").where(apart & ((F.col("_component") == F.col("largest.component")) | (F.col("code") < F.col("_code"))))
+            # A pair is taken from the first list that both are in, whatever others they share.
+            order = F.sort_array(F.collect_list(F.struct("place", "ngram")))["ngram"].alias("_order")
+            placed = open_lists.join(lists.groupBy("code").agg(order), "code").withColumn("before", F.slice("_order", F.lit(1), F.col("place"))).drop("_order")
+            other = placed.select("ngram", *(F.col(c).alias(f"_{c}") for c in [*columns, "before"]))
+            once = ((F.col("_component") == F.col("largest.component")) | (F.col("code") < F.col("_code"))) & ~F.arrays_overlap("before", "_before")
+            pairs = placed.where("component <> largest.component").join(other, "ngram").where(apart & once)
         pairs = pairs.groupBy(F.col("code").alias("a"), F.col("_code").alias("b"), F.col("component").alias("of_a"), F.col("_component").alias("of_b")).count()
-        if turn == "one":
+        if turn < _DRAWS:
             best = F.slice(F.sort_array(F.collect_list(F.struct("count", "b", "of_b")), asc=False), 1, _PARTNERS)
             pairs = pairs.groupBy("a", "of_a").agg(best.alias("_best")).select("a", "of_a", F.explode("_best").alias("_best")).select("a", "of_a", "_best.b", "_best.of_b")
         found = stored(_linked(pairs.select("a", "b", "of_a", "of_b"), sets).select(F.col("of_a").alias("a"), F.col("of_b").alias("b")).distinct(), "found")
