@@ -203,22 +203,49 @@ def flatten_typed_snapshots(spark: SparkSession, base: str) -> DataFrame:
     return messages.flatten_snapshots(snaps)
 
 
-def flatten_snapshot_messages(spark: SparkSession, base: str) -> DataFrame:
-    """Snapshot messages parsed with the fixed schema and flattened into subway departures."""
+def _added(spark: SparkSession, df: DataFrame, path: str, run: int) -> DataFrame:
+    """Add ``df`` to the table at ``path`` as run ``run``, replacing what that run wrote before, and read it back."""
+    sinks.write_batch(df, path, run)
+    return spark.read.schema(df.schema).parquet(f"{path}/batch_id={int(run)}")
+
+
+def flatten_snapshot_messages(
+    spark: SparkSession, base: str, archive: str | None = None, out: str | None = None, run: int = 0
+) -> DataFrame:
+    """Snapshot messages parsed with the fixed schema and flattened into subway departures.
+
+    With ``archive`` every message is also added to the raw archive there, and
+    with ``out`` the departures to the departures table there. Repeating a
+    ``run`` replaces its own rows in both and leaves those of other runs.
+    """
     (msgs,) = _tables(spark, base, "feed_messages")
-    return messages.flatten_messages(msgs)
+    if archive is not None:
+        sinks.write_batch(messages.raw_archive(msgs), archive, run)
+    departures = messages.flatten_messages(msgs)
+    return departures if out is None else _added(spark, departures, out, run)
 
 
-def archive_raw_messages(spark: SparkSession, base: str) -> DataFrame:
-    """Every snapshot message as text with its ingest time."""
+def archive_raw_messages(spark: SparkSession, base: str, out: str | None = None, run: int = 0) -> DataFrame:
+    """Every snapshot message as text with its ingest time; added to the raw archive at ``out`` if given, once for each ``run``."""
     (msgs,) = _tables(spark, base, "feed_messages")
-    return messages.raw_archive(msgs)
+    archived = messages.raw_archive(msgs)
+    return archived if out is None else _added(spark, archived, out, run)
 
 
-def wrap_feed_documents(spark: SparkSession, base: str) -> DataFrame:
-    """Landed feed responses as snapshot envelopes, one per usable poll."""
+def wrap_feed_documents(
+    spark: SparkSession, base: str, topic: str | None = None, key: str | None = None, run: int = 0
+) -> DataFrame:
+    """Landed feed responses as snapshot envelopes, one per usable poll.
+
+    With ``topic`` the envelopes are also published to that folder as records
+    ``(key, value)`` under the configured ``key``, as they would be to a
+    broker's topic. Repeating a ``run`` replaces its own records.
+    """
     (polls,) = _tables(spark, base, "feed_polls")
-    return messages.wrap_feed_documents(polls)
+    envelopes = messages.wrap_feed_documents(polls)
+    if topic is not None:
+        sinks.write_batch(messages.topic_records(envelopes, key), topic, run)
+    return envelopes
 
 
 # --- de-duplication and series variants -------------------------------------
@@ -407,14 +434,11 @@ def audit_stored_metrics(spark: SparkSession, base: str) -> DataFrame:
 # --- feed and broker quality --------------------------------------------------
 
 
-def quarantine_bad_messages(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Snapshot records that yield no departures, with the reason; written to ``out`` when given."""
+def quarantine_bad_messages(spark: SparkSession, base: str, out: str | None = None, run: int = 0) -> DataFrame:
+    """Snapshot records that yield no departures, with the reason; added to the table at ``out`` if given, once for each ``run``."""
     (msgs,) = _tables(spark, base, "feed_messages")
     bad = quality.quarantine_bad_messages(msgs)
-    if out is None:
-        return bad
-    sinks.append(bad, out)
-    return spark.read.parquet(out)
+    return bad if out is None else _added(spark, bad, out, run)
 
 
 def message_parse_quality(spark: SparkSession, base: str) -> DataFrame:
