@@ -57,7 +57,7 @@ def test_nested_snapshot_flattens_to_subway_departures(spark):
 
 def test_flattening_parses_the_message_once(spark):
     plan = flatten_messages(messages(spark, [json.dumps(NESTED)]))._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("parseJson") == 1
+    assert plan.count("from_json") == plan.count("parseJson") == 1
 
 
 def _envelope(stop_times, snapshot_ts=T0):
