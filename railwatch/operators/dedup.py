@@ -2,9 +2,9 @@
 
 A departure's identity is (station_uri, stop_uri, route_uri, shape, dep_ts),
 nulls equal to nulls.  Both operations are single ``groupBy`` aggregations
-whose functions (``min_by``/``max_by`` over a struct key, ``min``, ``count``,
-``sum``) are combined map-side, so a departure listed a million times costs
-one partial row per task.
+over rows dealt by identity first: ``min_by``/``max_by`` over a struct sort
+their input, and a whole file split sorted before the shuffle takes far more
+memory than a partition after it.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railwatch.session import hadoop_fs
+from railwatch.session import hadoop_fs, spread
 
 IDENTITY = ["station_uri", "stop_uri", "route_uri", "shape", "dep_ts"]
 CARRIED = ["route_name", "uri", "time", "snapshot_ts", "snapshot_dt", "ts"]
@@ -50,7 +50,7 @@ def latest_listing_key():
 def dedup_departures(departures: DataFrame) -> DataFrame:
     """One row per departure: its earliest listing, with ``listings`` counting all of them."""
     chosen = F.min_by(F.struct(*CARRIED), earliest_listing_key())
-    agg = departures.groupBy(*IDENTITY).agg(chosen.alias("_row"), F.count(F.lit(1)).alias("listings"))
+    agg = spread(departures, *IDENTITY).groupBy(*IDENTITY).agg(chosen.alias("_row"), F.count(F.lit(1)).alias("listings"))
     return agg.select(*IDENTITY, *[F.col(f"_row.{c}").alias(c) for c in CARRIED], "listings")
 
 
@@ -81,7 +81,7 @@ def merge_departures(table: DataFrame, batch: DataFrame) -> DataFrame:
     """
     both = table.select(*MERGED_COLUMNS).unionByName(as_merge_state(batch))
     latest_key = latest_listing_key()
-    merged = both.groupBy(*IDENTITY).agg(
+    merged = spread(both, *IDENTITY).groupBy(*IDENTITY).agg(
         F.max_by(F.struct("route_name", "snapshot_ts", "ts"), latest_key).alias("_row"),
         F.min("first_snapshot_ts").alias("first_snapshot_ts"),
         F.sum("listings").cast("long").alias("listings"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -18,6 +18,15 @@ def take_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` dealt by ``keys`` over all ``spark.sql.shuffle.partitions``.
+
+    With the number named, Spark does not merge partitions up to a size on
+    disk, at which well-compressed rows would fill a task's memory when sorted.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder that the cluster names in ``spark.checkpoint.dir``.
 
