@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from railwatch.functions import sql
 from railwatch.functions.columns import minutes_between
+from railwatch.session import spread
 
 # Default series key and ordering of the stored metrics.
 SERIES_KEYS = ("route_uri", "station_uri")
@@ -87,7 +88,8 @@ def rolling_headways(
     # One full shuffle: rows hash-partitioned by (series, chunk).  The tails are
     # taken from the same shuffled rows, and the halo is shuffled the same way,
     # so the union keeps that partitioning and the window needs no further exchange.
-    shuffled = base.select(*data_cols, "_chunk", "_target").repartition(*keys, "_target")
+    shuffled = base.select(*data_cols, "_chunk", "_target")
+    shuffled = spread(shuffled, *keys, "_target")
     rows = shuffled.withColumn("_halo", F.lit(False))
     # `_target` equals `_chunk` on these rows; naming it keeps the shuffle's partitioning usable.
     from_end = Window.partitionBy(*keys, "_target").orderBy(*[F.col(c).desc_nulls_last() for c in order])
@@ -95,12 +97,12 @@ def rolling_headways(
     # A tail row belongs to the halo of every later chunk whose first tail row
     # lies within the next `edge` tail rows of its series.
     per_series = Window.partitionBy(*keys).orderBy("_chunk", *order_cols).rowsBetween(1, edge)
-    halo = tails.withColumn("_later", F.collect_set("_chunk").over(per_series)).select(
+    halo = spread(tails.withColumn("_later", F.collect_set("_chunk").over(per_series)).select(
         *data_cols,
         "_chunk",
         F.explode(F.filter("_later", lambda c: c > F.col("_chunk"))).alias("_target"),
         F.lit(True).alias("_halo"),
-    ).repartition(*keys, "_target")
+    ), *keys, "_target")
     w = Window.partitionBy(*keys, "_target").orderBy("_chunk", *order_cols)
     out = _with_stats(rows.unionByName(halo), w, frame, threshold).where(~F.col("_halo"))
     return out.select(*data_cols, "headway_mins", "roll_mean", "roll_std", "z", "anomaly")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from railwatch.operators import dedup
+from railwatch.operators import dedup, headways
 from railwatch.sources.tables import read_table
 
 
@@ -17,3 +17,9 @@ def test_listings_are_dealt_before_they_are_sorted(spark, tiny):
         dealt = max(i for i, line in enumerate(plan) if "Exchange" in line)
         assert not [line for line in plan[dealt:] if "Sort" in line]
         assert sum("Exchange" in line for line in plan) == 1
+
+
+def test_series_keep_all_their_partitions(spark, tiny):
+    plan = _plan(headways.departure_headways(read_table(spark, tiny, "departures")))
+    dealt = [line for line in plan if "Exchange" in line and "_target" in line]
+    assert dealt and all("REPARTITION_BY_NUM" in line for line in dealt)
