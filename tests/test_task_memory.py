@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
+
+from railwatch import jobs
 from railwatch.operators import dedup, headways
 from railwatch.sources.tables import read_table
+from railwatch.streaming.metrics import batch_metrics
 
 
 def _plan(df) -> list[str]:
@@ -23,3 +27,22 @@ def test_series_keep_all_their_partitions(spark, tiny):
     plan = _plan(headways.departure_headways(read_table(spark, tiny, "departures")))
     dealt = [line for line in plan if "Exchange" in line and "_target" in line]
     assert dealt and all("REPARTITION_BY_NUM" in line for line in dealt)
+
+
+def micro_batch(spark, base):
+    return batch_metrics(read_table(spark, base, "departures"))
+
+
+SORTING_JOBS = [
+    micro_batch,
+]
+
+
+@pytest.mark.parametrize("job", SORTING_JOBS)
+def test_no_job_sorts_a_file_split_or_merged_partitions(spark, tiny, job):
+    plan = _plan(job(spark, tiny))
+    assert not [line for line in plan if "REPARTITION_BY_COL" in line]
+    for scan in (i for i, line in enumerate(plan) if "Scan parquet" in line):
+        above = plan[:scan][::-1]
+        until_dealt = above[: next(i for i, line in enumerate(above) if "Exchange" in line)]
+        assert not [line for line in until_dealt if "Sort" in line]
