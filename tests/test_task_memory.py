@@ -35,6 +35,7 @@ def micro_batch(spark, base):
 
 SORTING_JOBS = [
     micro_batch,
+    jobs.direction_headways,
 ]
 
 
