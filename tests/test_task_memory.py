@@ -36,6 +36,7 @@ def micro_batch(spark, base):
 SORTING_JOBS = [
     micro_batch,
     jobs.direction_headways,
+    jobs.stop_level_headways,
 ]
 
 
