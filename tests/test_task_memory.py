@@ -37,6 +37,7 @@ SORTING_JOBS = [
     micro_batch,
     jobs.direction_headways,
     jobs.stop_level_headways,
+    jobs.bunching_by_direction_day,
 ]
 
 
