@@ -38,6 +38,7 @@ SORTING_JOBS = [
     jobs.direction_headways,
     jobs.stop_level_headways,
     jobs.bunching_by_direction_day,
+    jobs.dedup_departures,
 ]
 
 
