@@ -39,6 +39,7 @@ SORTING_JOBS = [
     jobs.stop_level_headways,
     jobs.bunching_by_direction_day,
     jobs.dedup_departures,
+    jobs.departure_headways_dedup,
 ]
 
 
