@@ -40,6 +40,7 @@ SORTING_JOBS = [
     jobs.bunching_by_direction_day,
     jobs.dedup_departures,
     jobs.departure_headways_dedup,
+    jobs.headway_regularity_by_direction_day,
 ]
 
 
