@@ -18,13 +18,21 @@ def take_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+# Most partitions for which Spark's shuffle writes each row straight to its file; with more it first
+# gathers a whole file split in memory to sort it.
+SPREAD_PARTITIONS = 200
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """``df`` dealt by ``keys`` over all ``spark.sql.shuffle.partitions``.
+    """``df`` dealt by ``keys`` over ``SPREAD_PARTITIONS``, or over ``spark.sql.shuffle.partitions`` if that is more.
 
     With the number named, Spark does not merge partitions up to a size on
-    disk, at which well-compressed rows would fill a task's memory when sorted.
+    disk, at which well-compressed rows would fill a task's memory when
+    sorted. A session's lower number, chosen for its cores, would do the same
+    to long tables.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(partitions, SPREAD_PARTITIONS), *keys)
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -52,3 +52,15 @@ def test_no_job_sorts_a_file_split_or_merged_partitions(spark, tiny, job):
         above = plan[:scan][::-1]
         until_dealt = above[: next(i for i, line in enumerate(above) if "Exchange" in line)]
         assert not [line for line in until_dealt if "Sort" in line]
+
+
+# The tests' session has 8 shuffle partitions.
+LONG_TABLE_JOBS = [
+    micro_batch,
+]
+
+
+@pytest.mark.parametrize("job", LONG_TABLE_JOBS)
+def test_few_shuffle_partitions_do_not_fill_tasks(spark, tiny, job):
+    dealt = [line for line in _plan(job(spark, tiny)) if "REPARTITION_BY_NUM" in line]
+    assert dealt and all(", 200)" in line for line in dealt)
