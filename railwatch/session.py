@@ -18,21 +18,24 @@ def take_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-# Most partitions for which Spark's shuffle writes each row straight to its file; with more it first
-# gathers a whole file split in memory to sort it.
+# Fewest partitions for rows that are sorted, so that a long table does not fill a task's memory.
 SPREAD_PARTITIONS = 200
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """``df`` dealt by ``keys`` over ``SPREAD_PARTITIONS``, or over ``spark.sql.shuffle.partitions`` if that is more.
+    """``df`` dealt by ``keys`` over ``spark.sql.shuffle.partitions``, but 200 at least and no more than are written directly.
 
     With the number named, Spark does not merge partitions up to a size on
     disk, at which well-compressed rows would fill a task's memory when
     sorted. A session's lower number, chosen for its cores, would do the same
-    to long tables.
+    to long tables. Over more partitions than
+    ``spark.shuffle.sort.bypassMergeThreshold`` (200 unless set), the shuffle
+    first gathers a whole file split in memory; a cluster that needs more of
+    them for its tables raises that setting too.
     """
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(partitions, SPREAD_PARTITIONS), *keys)
+    direct = int(df.sparkSession.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return df.repartition(max(min(partitions, direct), SPREAD_PARTITIONS), *keys)
 
 
 def checkpoint_root(spark: SparkSession) -> str:

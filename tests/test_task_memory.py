@@ -70,3 +70,19 @@ LONG_TABLE_JOBS = [
 def test_few_shuffle_partitions_do_not_fill_tasks(spark, tiny, job):
     dealt = [line for line in _plan(job(spark, tiny)) if "REPARTITION_BY_NUM" in line]
     assert dealt and all(", 200)" in line for line in dealt)
+
+
+WIDE_SESSION_JOBS = [
+    jobs.direction_headways,
+]
+
+
+@pytest.mark.parametrize("job", WIDE_SESSION_JOBS)
+def test_many_shuffle_partitions_do_not_gather_file_splits(spark, tiny, job):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "600")
+    try:
+        dealt = [line for line in _plan(job(spark, tiny)) if "REPARTITION_BY_NUM" in line]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert dealt and all(", 200)" in line for line in dealt)
